@@ -49,6 +49,15 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(v):
+    name = type(v).__name__
+    if name == "Decimal":
+        return float(v)
+    if name == "date":
+        return pd.Timestamp(v)
+    return v
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -58,7 +67,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]")
         elif s.dtype == object:
-            out[c] = s.map(lambda v: float(v) if type(v).__name__ == "Decimal" else v)
+            out[c] = s.map(_plain)
     return out
 
 
