@@ -146,14 +146,13 @@ def session_timeline(events: DataFrame) -> DataFrame:
     return before.join(purchase_sessions(events), "user_session", "left")
 
 
-def cart_features(events: DataFrame, means: DataFrame | None = None) -> DataFrame:
-    """One labelled row per cart with every model input before encoding.
+def cart_feature_rows(events: DataFrame) -> DataFrame:
+    """Labelled carts with every input except ``price_ratio``, plus ``category_code``.
 
-    ``means`` are the category means for ``price_ratio``; by default they come from all
-    carts of ``events``.
+    ``price_ratio`` depends on which carts the category means come from (all carts, or
+    only training carts), so it is added separately with ``with_price_ratio``.
     """
     cart_rows = carts(events)
-    means = category_means(cart_rows) if means is None else means
     timeline = session_timeline(events)
     popularity = category_daily_popularity(events).select(
         "category_code", F.col("day").alias("_day"), "popularity"
@@ -163,7 +162,6 @@ def cart_features(events: DataFrame, means: DataFrame | None = None) -> DataFram
         .join(timeline, ["user_session", "event_time"], "left")
         .join(popularity, ["category_code", "_day"], "left")
     )
-    joined = with_price_ratio(joined, means)
     joined = calendar_features(joined)
     return joined.select(
         "source_file",
@@ -180,7 +178,25 @@ def cart_features(events: DataFrame, means: DataFrame | None = None) -> DataFram
         "is_weekend",
         F.coalesce("user_activity_count", F.lit(0)).cast("bigint").alias("user_activity_count"),
         F.coalesce("popularity", F.lit(0)).cast("bigint").alias("category_popularity"),
-        "price_ratio",
         category_level("category_code", 1).alias("category_level1"),
         category_level("category_code", 2).alias("category_level2"),
+        "category_code",
     )
+
+
+CART_FEATURE_COLUMNS = [
+    "source_file", "line_no", "user_session", "event_time", "label", "price",
+    "event_weekday", "hour", "is_weekend", "user_activity_count", "category_popularity",
+    "price_ratio", "category_level1", "category_level2",
+]
+
+
+def cart_features(events: DataFrame, means: DataFrame | None = None) -> DataFrame:
+    """One labelled row per cart with every model input before encoding.
+
+    ``means`` are the category means for ``price_ratio``; by default they come from all
+    carts of ``events``.
+    """
+    rows = cart_feature_rows(events)
+    means = category_means(carts(events)) if means is None else means
+    return with_price_ratio(rows, means).select(*CART_FEATURE_COLUMNS)
