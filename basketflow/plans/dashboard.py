@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import reports
-from basketflow.session import use_utc
+from basketflow.session import use_utc, work_root
+from basketflow.sources.sinks import read_back, replace_table
 from basketflow.sources.tables import shop_events
 
 UTC = dt.timezone.utc
@@ -230,3 +232,58 @@ SELECT source_file, line_no, user_session, event_time, event_type, p AS price,
        category_code
 FROM e WHERE event_type IN ('cart', 'purchase')
 """
+
+
+# ---------------------------------------------------------------- analytics tables
+
+FEATURES_AS_OF = dt.datetime(2024, 1, 1, tzinfo=UTC)
+
+
+def analytics_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Stable location of an analytics table built from one table folder."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/basketflow/tables/{digest}/{name}"
+
+
+def customer_features_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the customer feature table (replacing its previous content) and read it back."""
+    table = reports.customer_features(_events(spark, data_dir), FEATURES_AS_OF)
+    path = analytics_table_path(spark, data_dir, "customer_features")
+    return read_back(spark, replace_table(table, path))
+
+
+def sales_by_category_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sales-by-category table (replacing its previous content) and read it back."""
+    table = reports.sales_by_category(_events(spark, data_dir))
+    path = analytics_table_path(spark, data_dir, "sales_by_category")
+    return read_back(spark, replace_table(table, path))
+
+
+CUSTOMER_FEATURES_BUILD_SQL = _EVENTS_CTE + """
+, wd AS (
+  SELECT user_id, user_session, dayofweek(t) + 1 AS w, COUNT(*) AS n FROM e GROUP BY 1, 2, 3
+), top AS (
+  SELECT user_id, user_session, MIN(w) AS w FROM (
+    SELECT *, MAX(n) OVER (PARTITION BY user_id, user_session) AS m FROM wd) WHERE n = m
+  GROUP BY 1, 2
+)
+SELECT e.user_id, e.user_session,
+       COUNT(*)::INT AS total_events,
+       COUNT(*) FILTER (WHERE event_type = 'view')::INT AS view_count,
+       COUNT(*) FILTER (WHERE event_type = 'cart')::INT AS cart_count,
+       COUNT(*) FILTER (WHERE event_type = 'purchase')::INT AS purchase_count,
+       SUM(CAST(p AS DECIMAL(18,2)))::DOUBLE / COUNT(p) AS avg_price,
+       COALESCE(SUM(CAST(p AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0)::DOUBLE
+         AS total_spent,
+       COUNT(DISTINCT CAST(t AS DATE))::INT AS active_days,
+       MIN(top.w)::INT AS most_active_weekday,
+       TIMESTAMP '2024-01-01 00:00:00' AS feature_timestamp
+FROM e JOIN top ON e.user_id = top.user_id
+              AND e.user_session IS NOT DISTINCT FROM top.user_session
+GROUP BY 1, 2
+"""
+
+SALES_BY_CATEGORY_BUILD_SQL = _EVENTS_CTE + """
+SELECT l1 AS category, SUM(CAST(p AS DECIMAL(18,2)))::DOUBLE AS total_sales
+FROM e WHERE event_type = 'purchase' GROUP BY 1
+"""

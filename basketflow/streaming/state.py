@@ -1,0 +1,42 @@
+"""Per-micro-batch outputs that make stream sinks idempotent.
+
+Every sink writes its batch's rows to ``<root>/batch_id=<N>`` with overwrite, so a batch
+that is replayed after a failure replaces exactly its own earlier output. Running totals
+are the sum of these per-batch parts, computed on read; ``compact`` folds them into a
+new snapshot when the number of parts grows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.types import StructType
+
+
+def write_part(rows: DataFrame, root: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_parts(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """All parts under ``root`` (with a ``batch_id`` column), optionally only batches
+    before ``before``; empty with ``schema`` when nothing was written yet."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    if not _exists(spark, root):
+        return spark.createDataFrame([], full)
+    parts = spark.read.schema(full).parquet(root)
+    if before is not None:
+        parts = parts.filter(F.col("batch_id") < before)
+    return parts
+
+
+def compact(parts: DataFrame, keys: list[str], value: str, target: str) -> str:
+    """Fold summed parts into one snapshot at ``target`` (a new path, never one being read)."""
+    parts.groupBy(*keys).agg(F.sum(value).alias(value)).write.mode("errorifexists").parquet(target)
+    return target

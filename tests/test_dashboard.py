@@ -35,3 +35,16 @@ def test_matches_sql(spark, folder, name, sql):
     got = spark_rows(getattr(dashboard, name)(spark, path))
     want = duck(path).execute(sql).fetchdf()
     frames_equal(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,sql", [
+    ("customer_features_build", dashboard.CUSTOMER_FEATURES_BUILD_SQL),
+    ("sales_by_category_build", dashboard.SALES_BY_CATEGORY_BUILD_SQL),
+])
+def test_tables_match_sql_and_rerun_replaces(spark, folder, name, sql):
+    path = data_dir(folder)
+    getattr(dashboard, name)(spark, path).count()
+    got = spark_rows(getattr(dashboard, name)(spark, path))
+    want = duck(path).execute(sql).fetchdf()
+    frames_equal(got, want)
