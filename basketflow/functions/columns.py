@@ -20,9 +20,8 @@ PRICE_TIERS = [
 ]
 LUXURY_TIER = "5. Luxury ($1000+)"
 
-EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 # Wire times are 'yyyy-MM-dd HH:mm:ss', optionally followed by ' UTC'.
-EVENT_TIME_TEXT = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})( UTC)?$"
+EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
 def _col(c: str | Column) -> Column:
@@ -62,9 +61,16 @@ def event_date(ts: str | Column) -> Column:
 
 
 def parse_event_time(text: str | Column) -> Column:
-    """Wire time text to a timestamp; anything but the wire format is NULL."""
-    body = F.regexp_extract(_col(text), EVENT_TIME_TEXT, 1)
-    return F.when(body != "", F.try_to_timestamp(body, F.lit(EVENT_TIME_PATTERN)))
+    """Wire time text to a timestamp; anything but the wire format is NULL.
+
+    The common case (exactly 19 characters, optionally followed by ' UTC') is checked
+    with cheap length and suffix tests; the strict pattern then rejects anything else.
+    """
+    t = _col(text)
+    body = F.when(F.length(t) == 19, t).when(
+        (F.length(t) == 23) & t.endswith(" UTC"), F.substring(t, 1, 19)
+    )
+    return F.try_to_timestamp(body, F.lit(EVENT_TIME_PATTERN))
 
 
 def parse_whole_number(text: str | Column, target: str) -> Column:
@@ -73,13 +79,15 @@ def parse_whole_number(text: str | Column, target: str) -> Column:
     '12.0' and '1.2E1' give 12; fractions, words and values outside the target type
     give NULL.
     """
-    exact = _col(text).try_cast("decimal(38,18)")
-    return F.when(exact == F.floor(exact), exact.try_cast(target))
+    t = _col(text)
+    exact = t.try_cast("decimal(38,18)")
+    return F.coalesce(t.try_cast(target), F.when(exact == F.floor(exact), exact.try_cast(target)))
 
 
 def strip_nonfinite_quotes(text: str | Column) -> Column:
     """Bare NaN and Infinity tokens decode as quoted text; drop the quotes."""
-    return F.regexp_replace(_col(text), r'^"(NaN|-?Infinity)"$', "$1")
+    t = _col(text)
+    return F.when(t.startswith('"'), F.regexp_replace(t, r'^"(NaN|-?Infinity)"$', "$1")).otherwise(t)
 
 
 def price_tier(price: str | Column) -> Column:
