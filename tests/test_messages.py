@@ -135,3 +135,40 @@ def test_cart_candidates_order(spark):
     assert len(got) == 100
     keys = [(r.event_time is None, r.event_time or dt.datetime.min, r.partition, r.offset) for r in got]
     assert keys == sorted(keys)
+
+
+def test_online_cart_features_match_brute_force(spark):
+    from basketflow.plans import features as feat_plans
+    from basketflow.plans import streams
+
+    folder = "odd"
+    ev = _reference_events(spark, folder)
+    means = duck(data_dir(folder)).execute(
+        feat_plans._CTE + "SELECT category_code, category_mean FROM means"
+    ).fetchdf()
+    mean_of = dict(zip(means.category_code, means.category_mean))
+    timed = ev[ev.event_time.notna()]
+    by_session = {k: sorted(g.event_time) for k, g in timed[timed.user_session.notna()].groupby("user_session")}
+    daily = timed[timed.category_code.notna()].assign(day=lambda d: pd.to_datetime(d.event_time).dt.date)
+    by_code = {k: sorted(g.day) for k, g in daily.groupby("category_code")}
+    import bisect
+
+    rows = []
+    for r in ev[ev.event_type == "cart"].itertuples():
+        t = r.event_time if pd.notna(r.event_time) else None
+        act = bisect.bisect_left(by_session.get(r.user_session, []), t) if t is not None and r.user_session else 0
+        pop = (bisect.bisect_left(by_code.get(r.category_code, []), pd.Timestamp(t).date())
+               if t is not None and r.category_code else 0)
+        m = mean_of.get(r.category_code)
+        ratio = r.price / m if (m not in (None, 0) and r.price is not None and not pd.isna(r.price) and m == m) else None
+        wd = (pd.Timestamp(t).isoweekday() % 7) + 1 if t is not None else None
+        rows.append({
+            "partition": r.partition, "offset": r.offset, "user_session": r.user_session,
+            "price": r.price, "event_weekday": wd, "hour": pd.Timestamp(t).hour if t is not None else None,
+            "is_weekend": (1 if wd in (1, 7) else 0) if wd is not None else None,
+            "user_activity_count": act, "category_popularity": pop, "price_ratio": ratio,
+            "category_level1": r.category_level1, "category_level2": r.category_level2,
+        })
+    want = pd.DataFrame(rows)
+    got = spark_rows(streams.online_cart_features(spark, data_dir(folder)))
+    frames_equal(got.astype(object), want[list(got.columns)].astype(object))
