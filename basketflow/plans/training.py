@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from basketflow.functions import clean_price
 from basketflow.operators import features as feat
 from basketflow.operators import model as mdl
 from basketflow.operators.reports import carts
-from basketflow.session import use_utc, work_root
+from basketflow.session import input_key, use_utc, work_root
 from basketflow.sources.tables import shop_events
 
 KEYS = ["source_file", "line_no"]
@@ -76,8 +75,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_path(spark: SparkSession, data_dir: str, params: mdl.TreeParams) -> str:
     """Where the model trained from one table folder with ``params`` is kept."""
-    key = f"{data_dir.rstrip('/')}|{sorted(asdict(params).items())}"
-    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
+    digest = input_key(spark, data_dir, ["shop_events"], str(sorted(asdict(params).items())))
     return f"{work_root(spark)}/basketflow/models/purchase-{digest}"
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -54,3 +55,24 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of one Parquet table in a table folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def input_key(spark: SparkSession, data_dir: str, tables: list[str], extra: str = "") -> str:
+    """A short key naming derived data (a captured topic, a trained model).
+
+    It covers the folder, each input table's total size and latest modification time,
+    and ``extra`` (parameters), so changed inputs never reuse stale results.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [data_dir.rstrip("/"), extra]
+    for name in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        files = fs.listFiles(path, True)
+        newest = 0
+        while files.hasNext():
+            newest = max(newest, files.next().getModificationTime())
+        parts.append(f"{name}:{summary.getLength()}:{newest}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]

@@ -2,8 +2,10 @@
 
 Every sink writes its batch's rows to ``<root>/batch_id=<N>`` with overwrite, so a batch
 that is replayed after a failure replaces exactly its own earlier output. Running totals
-are the sum of these per-batch parts, computed on read; ``compact`` folds them into a
-new snapshot when the number of parts grows.
+are the sum of these per-batch parts. Every ``compact_every`` batches the parts of all
+committed batches are folded into ``<root>/_compacted/upto=<M>``; readers take the newest
+complete snapshot and only the parts after it, so reading state stays cheap however long
+the stream runs.
 """
 
 from __future__ import annotations
@@ -13,15 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
+COMPACTED = "_compacted"
+DEFAULT_COMPACT_EVERY = 100
+
 
 def write_part(rows: DataFrame, root: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
 
 
 def read_parts(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
@@ -36,7 +46,61 @@ def read_parts(spark: SparkSession, root: str, schema: StructType, before: int |
     return parts
 
 
-def compact(parts: DataFrame, keys: list[str], value: str, target: str) -> str:
-    """Fold summed parts into one snapshot at ``target`` (a new path, never one being read)."""
-    parts.groupBy(*keys).agg(F.sum(value).alias(value)).write.mode("errorifexists").parquet(target)
-    return target
+def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The newest complete compaction covering only batches before ``before``."""
+    p, fs = _fs(spark, f"{root.rstrip('/')}/{COMPACTED}")
+    if not fs.exists(p):
+        return None
+    best = None
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not name.startswith("upto="):
+            continue
+        upto = int(name.split("=", 1)[1])
+        if before is not None and upto >= before:
+            continue
+        if not fs.exists(status.getPath().suffix("/_SUCCESS")):
+            continue
+        best = upto if best is None or upto > best else best
+    return best
+
+
+def read_state(
+    spark: SparkSession,
+    root: str,
+    schema: StructType,
+    keys: list[str],
+    value: str,
+    before: int | None = None,
+) -> DataFrame:
+    """``value`` summed per ``keys`` over all batches before ``before`` (all when None)."""
+    upto = latest_snapshot(spark, root, before)
+    parts = read_parts(spark, root, schema, before).select(*keys, value, "batch_id")
+    if upto is None:
+        rows = parts.drop("batch_id")
+    else:
+        snap = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{COMPACTED}/upto={upto}")
+        rows = snap.select(*keys, value).unionByName(
+            parts.filter(F.col("batch_id") > upto).drop("batch_id")
+        )
+    value_type = schema[value].dataType
+    return rows.groupBy(*keys).agg(F.sum(value).cast(value_type).alias(value))
+
+
+def maybe_compact(
+    spark: SparkSession,
+    root: str,
+    schema: StructType,
+    keys: list[str],
+    value: str,
+    batch_id: int,
+    every: int = DEFAULT_COMPACT_EVERY,
+) -> None:
+    """At every ``every``-th batch, fold all committed batches (those before this one)
+    into a new snapshot. A snapshot is written once and never overwritten while read."""
+    if every <= 0 or batch_id == 0 or batch_id % every != 0:
+        return
+    target = f"{root.rstrip('/')}/{COMPACTED}/upto={batch_id - 1}"
+    if _exists(spark, f"{target}/_SUCCESS"):
+        return
+    read_state(spark, root, schema, keys, value, before=batch_id).write.mode("overwrite").parquet(target)

@@ -177,3 +177,33 @@ def test_stream_scores_every_cart(spark, tmp_path):
     assert bad.count() == 0
     latest = streams.latest_per_session(scored)
     assert latest.count() == carts.filter(F.col("user_session").isNotNull()).select("user_session").distinct().count()
+
+
+def test_compacted_state_equals_batch(spark):
+    from basketflow.streaming.state import latest_snapshot, read_state
+
+    path = data_dir("sf0.001")
+    folder = _local(run_folder(spark, "test_compaction"))
+    parts = f"{folder}/cart_parts"
+    counters = f"{folder}/counter_parts"
+    settings = jobs.StreamSettings(checkpoint=f"{folder}/checkpoint")
+    sinks = [jobs.cart_count_sink(parts, compact_every=2), jobs.activity_counter_sink(counters, compact_every=2)]
+
+    def run():
+        events = jobs.enriched_stream(spark, streams.captured_topic(spark, path))
+        jobs.run_until_done(jobs.start(events, jobs.fan_out(sinks), settings))
+
+    run()
+    commits = sorted(int(c) for c in os.listdir(f"{folder}/checkpoint/commits") if c.isdigit())
+    assert len(commits) >= 4
+    assert latest_snapshot(spark, parts) is not None
+    _forget_commit(f"{folder}/checkpoint", commits[-1])
+    run()
+    events = message_events(wire_messages(spark, path))
+    _same(read_state(spark, parts, jobs.CART_PART, ["user_id"], "cart_count"), user_cart_counts(events))
+    _same(read_state(spark, counters, jobs.COUNTER_PART, ["kind", "name"], "events"), activity_counters(events))
+    mid = latest_snapshot(spark, parts, before=commits[-1])
+    partial = read_state(spark, parts, jobs.CART_PART, ["user_id"], "cart_count", before=mid + 1)
+    direct = read_parts(spark, parts, jobs.CART_PART, before=mid + 1).groupBy("user_id").agg(
+        F.sum("cart_count").alias("cart_count"))
+    _same(partial, direct)
