@@ -89,14 +89,19 @@ def monthly_revenue(events: DataFrame) -> DataFrame:
     )
 
 
+def last_not_null(df: DataFrame, order_by: str, cols: list[str]) -> DataFrame:
+    """One row: for each column, its value on the last row (by ``order_by``) where it is
+    not NULL. A single aggregate pass, no sort."""
+    return df.agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_by))).alias(c) for c in cols]
+    )
+
+
 def latest_month_revenue(events: DataFrame) -> DataFrame:
     """Revenue of the latest month whose revenue is not NULL."""
-    return (
-        monthly_revenue(events)
-        .filter(F.col("revenue").isNotNull())
-        .orderBy(F.col("month").desc())
-        .limit(1)
-    )
+    monthly = monthly_revenue(events).filter(F.col("revenue").isNotNull())
+    latest = F.max_by(F.struct("month", "revenue"), "month")
+    return monthly.agg(latest.alias("_l")).filter(F.col("_l").isNotNull()).select("_l.month", "_l.revenue")
 
 
 def price_tiers(events: DataFrame, categories: Iterable[str] | None = None) -> DataFrame:
@@ -289,6 +294,12 @@ def event_filter(
         out = out.filter(F.col("event_time") >= F.lit(start).cast("timestamp"))
     if end is not None:
         out = out.filter(F.col("event_time") <= F.lit(end).cast("timestamp"))
+    if "event_date" in events.columns:
+        # On the fact table the same range also prunes date partitions.
+        if start is not None:
+            out = out.filter(F.col("event_date") >= F.to_date(F.lit(start).cast("timestamp")))
+        if end is not None:
+            out = out.filter(F.col("event_date") <= F.to_date(F.lit(end).cast("timestamp")))
     out = out.withColumn("category_level1", _level1())
     if categories is not None:
         out = out.filter(F.col("category_level1").isin(list(categories)))
@@ -311,3 +322,36 @@ def training_extract(events: DataFrame) -> DataFrame:
         category_level("category_code", 2).alias("category_level2"),
         "category_code",
     )
+
+
+def category_funnel(events: DataFrame) -> DataFrame:
+    """Per top-level category and UTC day: sessions that viewed, carted and purchased,
+    with view-to-cart and cart-to-purchase rates.
+
+    First one row per (category, day, session) with three flags - combined map-side, so
+    a crawler session collapses early - then a sum per (category, day). Events without a
+    session or a top-level category are left out.
+    """
+    flags = (
+        events.filter(F.col("user_session").isNotNull() & F.col("event_time").isNotNull())
+        .withColumn("category", _level1())
+        .filter(F.col("category").isNotNull())
+        .groupBy("category", F.to_date("event_time").alias("day"), "user_session")
+        .agg(
+            F.max(is_event("event_type", "view").cast("int")).alias("_v"),
+            F.max(is_event("event_type", "cart").cast("int")).alias("_c"),
+            F.max(is_event("event_type", "purchase").cast("int")).alias("_p"),
+        )
+    )
+    per_day = flags.groupBy("category", "day").agg(
+        F.sum("_v").cast("bigint").alias("viewing_sessions"),
+        F.sum("_c").cast("bigint").alias("carting_sessions"),
+        F.sum("_p").cast("bigint").alias("buying_sessions"),
+    )
+    return per_day.select(
+        "*",
+        F.round(F.try_divide(F.col("carting_sessions").cast("double"), F.col("viewing_sessions")), 4)
+        .alias("view_to_cart"),
+        F.round(F.try_divide(F.col("buying_sessions").cast("double"), F.col("carting_sessions")), 4)
+        .alias("cart_to_purchase"),
+    )

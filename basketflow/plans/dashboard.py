@@ -94,6 +94,11 @@ def event_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("source_file", "line_no", "event_time", "event_type", "category_level1", "price")
 
 
+def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily session funnel (view, cart, purchase) per top-level category."""
+    return reports.category_funnel(_events(spark, data_dir))
+
+
 def training_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.training_extract(_events(spark, data_dir))
 
@@ -287,3 +292,18 @@ SALES_BY_CATEGORY_BUILD_SQL = _EVENTS_CTE + """
 SELECT l1 AS category, SUM(CAST(p AS DECIMAL(18,2)))::DOUBLE AS total_sales
 FROM e WHERE event_type = 'purchase' GROUP BY 1
 """
+
+CATEGORY_FUNNEL_SQL = _EVENTS_CTE + """
+SELECT category, day,
+       SUM(v)::BIGINT AS viewing_sessions, SUM(c)::BIGINT AS carting_sessions,
+       SUM(b)::BIGINT AS buying_sessions,
+       ROUND(CASE WHEN SUM(v) > 0 THEN SUM(c)::DOUBLE / SUM(v) END, 4) AS view_to_cart,
+       ROUND(CASE WHEN SUM(c) > 0 THEN SUM(b)::DOUBLE / SUM(c) END, 4) AS cart_to_purchase
+FROM (SELECT l1 AS category, CAST(t AS DATE) AS day, user_session,
+             MAX(CASE WHEN event_type = 'view' THEN 1 ELSE 0 END) AS v,
+             MAX(CASE WHEN event_type = 'cart' THEN 1 ELSE 0 END) AS c,
+             MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS b
+      FROM e WHERE user_session IS NOT NULL AND t IS NOT NULL AND l1 IS NOT NULL
+      GROUP BY 1, 2, 3)
+GROUP BY 1, 2
+"""

@@ -25,6 +25,7 @@ CASES = [
     ("activity_counters", dashboard.ACTIVITY_COUNTERS_SQL),
     ("event_filter", dashboard.EVENT_FILTER_SQL),
     ("training_extract", dashboard.TRAINING_EXTRACT_SQL),
+    ("category_funnel", dashboard.CATEGORY_FUNNEL_SQL),
 ]
 
 
@@ -48,3 +49,26 @@ def test_tables_match_sql_and_rerun_replaces(spark, folder, name, sql):
     got = spark_rows(getattr(dashboard, name)(spark, path))
     want = duck(path).execute(sql).fetchdf()
     frames_equal(got, want)
+
+
+def test_last_not_null(spark):
+    from basketflow.operators.reports import last_not_null
+
+    df = spark.createDataFrame([(1, 5.0, "a"), (2, None, "b"), (3, None, None)], "t int, x double, y string")
+    r = last_not_null(df, "t", ["x", "y"]).first()
+    assert (r.x, r.y) == (5.0, "b")
+
+
+def test_event_filter_prunes_fact_dates(spark):
+    import datetime as dt
+
+    from basketflow.operators.reports import event_filter
+    from basketflow.plans.backfill import export_to_fact_table
+
+    fact = export_to_fact_table(spark, data_dir("sf0.001"))
+    got = event_filter(fact, start=dt.datetime(2023, 10, 15, tzinfo=dt.timezone.utc),
+                       end=dt.datetime(2023, 11, 15, tzinfo=dt.timezone.utc))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    want = spark_rows(dashboard.event_filter(spark, data_dir("sf0.001")))
+    assert len(spark_rows(got.filter("category_level1 in ('electronics', 'appliances')"))) == len(want)
