@@ -22,14 +22,15 @@ def count_strictly_before(
     """Per distinct ``(key, time_col)``: the number of rows with the same key and a
     strictly earlier time. Rows with equal times do not count each other.
 
-    Three steps, all distributed:
+    All steps are distributed:
 
-    1. count rows per (key, time) - map-side combined, so a hot key shrinks to at most
+    1. count rows per (key, time) - combined map-side, so a hot key shrinks to at most
        one row per distinct timestamp;
-    2. count per (key, bucket) and take a running total over buckets per key (a handful
-       of rows per key);
-    3. running total within each (key, bucket), which bounds a window partition by the
-       bucket width (86,400 seconds for a day) even for the hottest key.
+    2. a running total within each (key, bucket), which bounds a window partition by the
+       bucket width (86,400 seconds for a day) even for the hottest key;
+    3. bucket totals from the same partitioning (no new shuffle of the per-time rows) and
+       a running total over a key's buckets - a handful of rows per key;
+    4. the two totals joined back on (key, bucket), shuffling only the small side.
 
     NULL keys and NULL times are left out; callers treat a missing match as 0.
     """
@@ -39,22 +40,19 @@ def count_strictly_before(
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_bucket", F.date_trunc(bucket, time_col))
     )
-    per_bucket = per_time.groupBy(key, "_bucket").agg(F.sum("_n").alias("_bn"))
+    earlier_times = Window.partitionBy(key, "_bucket").orderBy(time_col).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    within = per_time.withColumn("_in", F.coalesce(F.sum("_n").over(earlier_times), F.lit(0)))
+    buckets = within.groupBy(key, "_bucket").agg(F.sum("_n").alias("_bn"))
     earlier_buckets = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    per_bucket = per_bucket.select(
+    offsets = buckets.select(
         key, "_bucket", F.coalesce(F.sum("_bn").over(earlier_buckets), F.lit(0)).alias("_off")
     )
-    earlier_times = Window.partitionBy(key, "_bucket").orderBy(time_col).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return per_time.join(per_bucket, [key, "_bucket"]).select(
-        key,
-        time_col,
-        (F.col("_off") + F.coalesce(F.sum("_n").over(earlier_times), F.lit(0)))
-        .cast("bigint")
-        .alias(out),
+    return within.join(offsets, [key, "_bucket"]).select(
+        key, time_col, (F.col("_off") + F.col("_in")).cast("bigint").alias(out)
     )
 
 
