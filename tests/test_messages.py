@@ -172,3 +172,53 @@ def test_online_cart_features_match_brute_force(spark):
     want = pd.DataFrame(rows)
     got = spark_rows(streams.online_cart_features(spark, data_dir(folder)))
     frames_equal(got.astype(object), want[list(got.columns)].astype(object))
+
+
+def _same_number(text, value):
+    if value is None:
+        return text is None
+    if isinstance(value, str):
+        return text == value
+    if isinstance(value, bool):
+        return False
+    return text is not None and Decimal(text) == Decimal(str(value))
+
+
+def test_decode_matches_python(spark):
+    pdf = wire_messages(spark, data_dir("odd")).select("partition", "offset", "value").toPandas()
+    want = {(p, o): ref.decode(bytes(v)) for p, o, v in zip(pdf["partition"], pdf["offset"], pdf["value"])}
+    got = messages.message_decode(spark, data_dir("odd")).collect()
+    assert len(got) == len(want)
+    numeric = {"product_id", "price", "user_id"}
+    for r in got:
+        w = want[(r.partition, r.offset)]
+        for f in ref.FIELDS:
+            if f in numeric:
+                v = w[f]
+                if (isinstance(v, Decimal) and v.is_nan()) or (isinstance(v, float) and v != v):
+                    assert r[f] == "NaN", (r.partition, r.offset, f)
+                else:
+                    assert _same_number(r[f], w[f]), (r.partition, r.offset, f, r[f], w[f])
+            else:
+                assert r[f] == w[f], (r.partition, r.offset, f, r[f], w[f])
+
+
+def test_cart_candidates_match_python(spark):
+    ev = _reference_events(spark, "odd")
+    carts = ev[ev.event_type == "cart"].copy()
+    carts["_null"] = carts.event_time.isna()
+    carts = carts.sort_values(["_null", "event_time", "partition", "offset"]).head(100)
+    got = messages.cart_candidates(spark, data_dir("odd")).collect()
+    assert [(r.partition, r.offset) for r in got] == list(zip(carts.partition, carts.offset))
+
+
+def test_latest_per_session_matches_python(spark):
+    from basketflow.plans.streams import latest_per_session
+
+    rows = [("s1", dt.datetime(2024, 1, 1, 10), 0, 5, 0.2, 0), ("s1", None, 1, 9, 0.9, 1),
+            ("s1", dt.datetime(2024, 1, 1, 10), 1, 2, 0.5, 1), ("s2", None, 0, 1, 0.1, 0),
+            (None, dt.datetime(2024, 1, 2), 0, 3, 0.7, 1)]
+    df = spark.createDataFrame(rows, "user_session string, event_time timestamp, partition int, "
+                                     "offset long, probability double, prediction int")
+    got = {r.user_session: (r.partition, r.offset) for r in latest_per_session(df).collect()}
+    assert got == {"s1": (1, 2), "s2": (0, 1)}
