@@ -30,7 +30,12 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     keep their numeric text; a bare NaN token gives 'NaN'. Member names match exactly.
     """
     keep = ID_COLUMNS if keep is None else keep
-    data = F.from_json(F.col("value").cast("string"), WIRE_SCHEMA, {"mode": "PERMISSIVE"})
+    text = F.col("value").cast("string")
+    # Spark's parser stops after the first object; text that does not end the object
+    # (trailing junk, a cut-short payload) is not one JSON object.
+    body = F.btrim(text, F.lit(" \t\r\n"))
+    whole = body.startswith("{") & body.endswith("}")
+    data = F.when(whole, F.from_json(text, WIRE_SCHEMA, {"mode": "PERMISSIVE"}))
     return messages.select(*keep, data.alias("_m")).select(
         *keep,
         *[strip_nonfinite_quotes(F.col(f"_m.{name}")).alias(name) for name in WIRE_FIELDS],

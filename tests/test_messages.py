@@ -39,6 +39,9 @@ PAYLOADS = [
      {"category_code": "toys.", "category_level1": "toys", "category_level2": ""}),
     ('{"brand": "m\\u00fcller", "Brand": "other"}', {"brand": "müller"}),
     ('{"event_time": "2024-06-01 01:54:18", "event_type": "vi', {}),
+    ('{"price": 5}xyz', {}),
+    ('{"price": 5},', {}),
+    (' {"price": 5}\n', {"price": 5.0}),
 ]
 
 
