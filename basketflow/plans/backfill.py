@@ -128,7 +128,7 @@ def export_to_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the tables as views.
+# Equivalent SQL (DuckDB) over the tables as views.
 EXPORT_SEGMENT_SLICE_SQL = """
 SELECT source_file, line_no, s.segment::INT AS segment
 FROM shop_events, (VALUES (1, 1, 10000000), (2, 10000001, 20000000), (3, 20000001, 30000000))

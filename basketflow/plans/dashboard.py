@@ -103,7 +103,7 @@ def training_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.training_extract(_events(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the panels above, over the tables as views. ``t`` is the
+# Equivalent SQL (DuckDB) for the panels above, over the tables as views. ``t`` is the
 # event time as a UTC wall-clock timestamp; ``l1``/``l2`` are the category levels.
 _EVENTS_CTE = """
 WITH e AS (

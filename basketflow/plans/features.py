@@ -38,7 +38,7 @@ def cart_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.cart_features(_events(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over the tables as views.
+# Equivalent SQL (DuckDB) over the tables as views.
 _CTE = """
 WITH e AS (
   SELECT *, timezone('UTC', event_time) AS t,

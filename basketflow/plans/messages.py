@@ -79,7 +79,7 @@ def prediction_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.gauge(prediction_log(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over the tables as views.
+# Equivalent SQL (DuckDB) over the tables as views.
 PREDICTION_COUNT_SQL = "SELECT COUNT(*)::BIGINT AS entries FROM prediction_log"
 
 _LOG_CTE = """

@@ -1,4 +1,4 @@
-"""Dashboard panels agree with their reference SQL on the test tables."""
+"""Dashboard panels agree with their equivalent SQL on the test tables."""
 
 from __future__ import annotations
 

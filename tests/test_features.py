@@ -1,4 +1,4 @@
-"""Cart features agree with their reference SQL, including on the odd tables."""
+"""Cart features agree with their equivalent SQL, including on the odd tables."""
 
 from __future__ import annotations
 

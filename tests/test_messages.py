@@ -14,7 +14,7 @@ from basketflow.operators.sales import upsert_minutes
 from basketflow.plans import messages
 from basketflow.sources.messages import message_events
 from basketflow.sources.tables import minute_sales, wire_messages
-from tests import reference_decode as ref
+from tests import python_decoder as ref
 from tests.conftest import data_dir, duck, frames_equal, spark_rows
 
 # Awkward payloads, made up for the test; none of them may raise.
@@ -65,7 +65,7 @@ def test_decode_keeps_number_text_and_nan(spark):
     assert float(row["product_id"]) == 93985261.0
 
 
-def _reference_events(spark, folder):
+def _python_events(spark, folder):
     pdf = wire_messages(spark, data_dir(folder)).select("partition", "offset", "value").toPandas()
     out = []
     for p, o, v in zip(pdf["partition"], pdf["offset"], pdf["value"]):
@@ -77,14 +77,14 @@ def _reference_events(spark, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_enrich_matches_python(spark, folder):
     got = spark_rows(messages.message_enrich(spark, data_dir(folder)))
-    want = _reference_events(spark, folder)[list(got.columns)]
+    want = _python_events(spark, folder)[list(got.columns)]
     frames_equal(got.astype(object), want.astype(object))
 
 
 @pytest.mark.parametrize("mode", ["replace", "add"])
 def test_minute_upsert_matches_python(spark, mode):
     folder = "odd"
-    events = _reference_events(spark, folder)
+    events = _python_events(spark, folder)
     totals: dict = {}
     for r in events.itertuples():
         if r.event_type != "purchase" or pd.isna(r.event_time):
@@ -145,7 +145,7 @@ def test_online_cart_features_match_brute_force(spark):
     from basketflow.plans import streams
 
     folder = "odd"
-    ev = _reference_events(spark, folder)
+    ev = _python_events(spark, folder)
     means = duck(data_dir(folder)).execute(
         feat_plans._CTE + "SELECT category_code, category_mean FROM means"
     ).fetchdf()
@@ -207,7 +207,7 @@ def test_decode_matches_python(spark):
 
 
 def test_cart_candidates_match_python(spark):
-    ev = _reference_events(spark, "odd")
+    ev = _python_events(spark, "odd")
     carts = ev[ev.event_type == "cart"].copy()
     carts["_null"] = carts.event_time.isna()
     carts = carts.sort_values(["_null", "event_time", "partition", "offset"]).head(100)
