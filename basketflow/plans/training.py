@@ -11,7 +11,7 @@ from basketflow.functions import clean_price
 from basketflow.operators import features as feat
 from basketflow.operators import model as mdl
 from basketflow.operators.reports import carts
-from basketflow.session import input_key, use_utc, work_root
+from basketflow.session import input_key, reliable_checkpoint, use_utc, work_root
 from basketflow.sources.tables import shop_events
 
 KEYS = ["source_file", "line_no"]
@@ -35,7 +35,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _all_cart_features(spark, data_dir).checkpoint()
+    rows = reliable_checkpoint(_all_cart_features(spark, data_dir))
     enc = mdl.Encoding.collect(mdl.fit_vocabulary(rows), mdl.fit_scaling(rows))
     return mdl.assemble(rows, enc, keep=KEYS + ["label"]).select(*KEYS, "features", "label")
 
@@ -90,7 +90,7 @@ def labelled_split(events: DataFrame) -> DataFrame:
     the checkpoint folder once: every later step reads it instead of recomputing it."""
     rows = feat.cart_feature_rows(events)
     split = mdl.stratified_split(rows.select(*KEYS, "label")).select(*KEYS, "split")
-    return rows.join(split, KEYS).checkpoint()
+    return reliable_checkpoint(rows.join(split, KEYS))
 
 
 def fit_purchase_model(events: DataFrame, params: mdl.TreeParams) -> tuple[mdl.PurchaseModel, DataFrame]:
@@ -107,7 +107,7 @@ def fit_purchase_model(events: DataFrame, params: mdl.TreeParams) -> tuple[mdl.P
     vectors = mdl.assemble(train_f.join(F.broadcast(weights), "label"), enc, keep=["label", "weight"])
     trees = mdl.train_trees(vectors, params)
     test = feat.with_price_ratio(rows.filter(F.col("split") == "test"), means)
-    return mdl.PurchaseModel(trees, enc, means.checkpoint()), test
+    return mdl.PurchaseModel(trees, enc, reliable_checkpoint(means)), test
 
 
 def report_rows(scored: DataFrame) -> DataFrame:

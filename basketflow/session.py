@@ -76,3 +76,12 @@ def input_key(spark: SparkSession, data_dir: str, tables: list[str], extra: str
             newest = max(newest, files.next().getModificationTime())
         parts.append(f"{name}:{summary.getLength()}:{newest}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The data survives the loss of any executor, unlike a local checkpoint or a cache.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
