@@ -200,3 +200,22 @@ def cart_features(events: DataFrame, means: DataFrame | None = None) -> DataFram
     rows = cart_feature_rows(events)
     means = category_means(carts(events)) if means is None else means
     return with_price_ratio(rows, means).select(*CART_FEATURE_COLUMNS)
+
+
+def cart_abandonment(events: DataFrame) -> DataFrame:
+    """Per top-level category and UTC day: carts, carts whose session never purchased,
+    and their share. The purchase flag comes from the same session join as the model's
+    label; the counts are a map-side combined aggregate."""
+    labelled = with_labels(carts(events), events)
+    return (
+        labelled.filter(F.col("event_time").isNotNull())
+        .groupBy(
+            category_level("category_code", 1).alias("category"),
+            F.to_date("event_time").alias("day"),
+        )
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("carts"),
+            F.count_if(F.col("label") == 0).cast("bigint").alias("abandoned"),
+        )
+        .withColumn("abandonment_rate", F.round(F.col("abandoned") / F.col("carts"), 4))
+    )

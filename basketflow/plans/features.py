@@ -38,6 +38,11 @@ def cart_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.cart_features(_events(spark, data_dir))
 
 
+def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily carts without a purchase in their session, per top-level category."""
+    return features.cart_abandonment(_events(spark, data_dir))
+
+
 # Equivalent SQL (DuckDB) over the tables as views.
 _CTE = """
 WITH e AS (
@@ -116,3 +121,13 @@ LEFT JOIN popular pp ON c.category_code = pp.category_code AND CAST(c.t AS DATE)
 LEFT JOIN means m ON c.category_code = m.category_code
 WHERE c.event_type = 'cart'
 """
+
+CART_ABANDONMENT_SQL = _CTE + """
+SELECT split_part(c.category_code, '.', 1) AS category, CAST(c.t AS DATE) AS day,
+       COUNT(*)::BIGINT AS carts,
+       COUNT(*) FILTER (WHERE b.user_session IS NULL)::BIGINT AS abandoned,
+       ROUND(COUNT(*) FILTER (WHERE b.user_session IS NULL)::DOUBLE / COUNT(*), 4) AS abandonment_rate
+FROM e c LEFT JOIN bought b ON c.user_session = b.user_session
+WHERE c.event_type = 'cart' AND c.t IS NOT NULL
+GROUP BY 1, 2
+"""

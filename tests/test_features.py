@@ -14,6 +14,7 @@ CASES = [
     ("price_vs_category_avg", features.PRICE_VS_CATEGORY_AVG_SQL),
     ("cart_calendar_features", features.CART_CALENDAR_FEATURES_SQL),
     ("cart_features", features.CART_FEATURES_SQL),
+    ("cart_abandonment", features.CART_ABANDONMENT_SQL),
 ]
 
 

@@ -225,3 +225,12 @@ def test_latest_per_session_matches_python(spark):
                                      "offset long, probability double, prediction int")
     got = {r.user_session: (r.partition, r.offset) for r in latest_per_session(df).collect()}
     assert got == {"s1": (1, 2), "s2": (0, 1)}
+
+
+def test_prediction_count_cap(spark):
+    from basketflow.operators.predictions import entry_count
+    from basketflow.sources.tables import prediction_log
+
+    log = prediction_log(spark, data_dir("odd"))
+    assert entry_count(log, cap=50).first().entries == 50
+    assert entry_count(log).first().entries == log.count()
