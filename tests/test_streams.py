@@ -207,3 +207,35 @@ def test_compacted_state_equals_batch(spark):
     direct = read_parts(spark, parts, jobs.CART_PART, before=mid + 1).groupBy("user_id").agg(
         F.sum("cart_count").alias("cart_count"))
     _same(partial, direct)
+
+
+def test_stream_scores_equal_batch_scores_for_in_order_input(spark):
+    """Messages replayed in event-time order, equal times kept in one batch."""
+    from basketflow.plans.streams import online_features_over, order_topic_files
+    from basketflow.schema import MESSAGE_SCHEMA
+
+    path = data_dir("sf0.001")
+    model, _ = training.fit_purchase_model(training._events(spark, path), mdl.TreeParams(rounds=5))
+    means = streams.training_category_means(spark, path)
+    folder = _local(run_folder(spark, "test_in_order"))
+    msgs = wire_messages(spark, path)
+    keyed = message_events(msgs, keep=["partition", "offset"]).select("partition", "offset", "event_time")
+    (
+        msgs.join(keyed, ["partition", "offset"])
+        .repartitionByRange(6, "event_time")
+        .sortWithinPartitions("event_time", "partition", "offset")
+        .select(*[f.name for f in MESSAGE_SCHEMA.fields])
+        .write.parquet(f"{folder}/topic")
+    )
+    order_topic_files(spark, f"{folder}/topic")
+    state, log_root = f"{folder}/state", f"{folder}/log"
+    sinks = [jobs.scoring_sink(model, means, state, log_root), jobs.scoring_state_sink(state)]
+    events = jobs.enriched_stream(spark, TopicSource(f"{folder}/topic"))
+    jobs.run_until_done(jobs.start(events, jobs.fan_out(sinks), jobs.StreamSettings(f"{folder}/ck")))
+    assert len([c for c in os.listdir(f"{folder}/ck/commits") if c.isdigit()]) > 1
+    streamed = {(r.partition, r.offset): r.probability for r in spark.read.parquet(log_root).collect()}
+    batch_feats = online_features_over(message_events(msgs), means)
+    batch = {(r.partition, r.offset): r.probability
+             for r in model.score(batch_feats, keep=["partition", "offset"]).collect()}
+    assert streamed.keys() == batch.keys()
+    assert all(abs(streamed[k] - batch[k]) <= 1e-12 for k in batch)
