@@ -12,6 +12,7 @@ from basketflow.operators import features as feat
 from basketflow.operators import model as mdl
 from basketflow.operators.reports import carts
 from basketflow.session import input_key, reliable_checkpoint, use_utc, work_root
+from basketflow.sources.files import exists
 from basketflow.sources.tables import shop_events
 
 KEYS = ["source_file", "line_no"]
@@ -79,12 +80,6 @@ def model_path(spark: SparkSession, data_dir: str, params: mdl.TreeParams) -> st
     return f"{work_root(spark)}/basketflow/models/purchase-{digest}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def labelled_split(events: DataFrame) -> DataFrame:
     """Cart feature rows (without price ratio) with their train/test split, written to
     the checkpoint folder once: every later step reads it instead of recomputing it."""
@@ -153,7 +148,7 @@ def load_or_train(
 ) -> mdl.PurchaseModel:
     """The saved model for this table folder, training it first if there is none."""
     path = model_path(spark, data_dir, params)
-    if _exists(spark, f"{path}/holdout_report/_SUCCESS"):
+    if exists(spark, f"{path}/holdout_report/_SUCCESS"):
         return mdl.PurchaseModel.load(spark, path)
     return train_and_save(spark, data_dir, params)[0]
 

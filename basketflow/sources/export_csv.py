@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions import parse_event_time
+from basketflow.sources.files import hadoop_path
 from basketflow.schema import EXPORT_EVENT_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -15,12 +16,10 @@ log = logging.getLogger(__name__)
 
 def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
     """The paths that exist; each missing one is reported and skipped."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     found = []
     for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        statuses = hp.getFileSystem(conf).globStatus(hp)
+        hp, fs = hadoop_path(spark, p)
+        statuses = fs.globStatus(hp)
         if statuses is None or len(statuses) == 0:
             log.warning("export file %s does not exist; skipped", p)
             continue

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
+from basketflow.sources.files import exists, hadoop_path
+
 COMPACTED = "_compacted"
 DEFAULT_COMPACT_EVERY = 100
 
@@ -23,22 +25,11 @@ def write_part(rows: DataFrame, root: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
-
-
 def read_parts(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
     """All parts under ``root`` (with a ``batch_id`` column), optionally only batches
     before ``before``; empty with ``schema`` when nothing was written yet."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not _exists(spark, root):
+    if not exists(spark, root):
         return spark.createDataFrame([], full)
     parts = spark.read.schema(full).parquet(root)
     if before is not None:
@@ -48,7 +39,7 @@ def read_parts(spark: SparkSession, root: str, schema: StructType, before: int |
 
 def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """The newest complete compaction covering only batches before ``before``."""
-    p, fs = _fs(spark, f"{root.rstrip('/')}/{COMPACTED}")
+    p, fs = hadoop_path(spark, f"{root.rstrip('/')}/{COMPACTED}")
     if not fs.exists(p):
         return None
     best = None
@@ -101,6 +92,6 @@ def maybe_compact(
     if every <= 0 or batch_id == 0 or batch_id % every != 0:
         return
     target = f"{root.rstrip('/')}/{COMPACTED}/upto={batch_id - 1}"
-    if _exists(spark, f"{target}/_SUCCESS"):
+    if exists(spark, f"{target}/_SUCCESS"):
         return
     read_state(spark, root, schema, keys, value, before=batch_id).write.mode("overwrite").parquet(target)

@@ -215,7 +215,7 @@ def test_cart_candidates_match_python(spark):
 
 
 def test_latest_per_session_matches_python(spark):
-    from basketflow.plans.streams import latest_per_session
+    from basketflow.operators.predictions import latest_per_session
 
     rows = [("s1", dt.datetime(2024, 1, 1, 10), 0, 5, 0.2, 0), ("s1", None, 1, 9, 0.9, 1),
             ("s1", dt.datetime(2024, 1, 1, 10), 1, 2, 0.5, 1), ("s2", None, 0, 1, 0.1, 0),

@@ -175,7 +175,9 @@ def test_stream_scores_every_cart(spark, tmp_path):
     bad = scored.filter((F.col("probability") < 0) | (F.col("probability") > 1)
                         | (F.col("prediction") != (F.col("probability") >= 0.4).cast("int")))
     assert bad.count() == 0
-    latest = streams.latest_per_session(scored)
+    from basketflow.operators.predictions import latest_per_session
+
+    latest = latest_per_session(scored)
     assert latest.count() == carts.filter(F.col("user_session").isNotNull()).select("user_session").distinct().count()
 
 
@@ -211,7 +213,8 @@ def test_compacted_state_equals_batch(spark):
 
 def test_stream_scores_equal_batch_scores_for_in_order_input(spark):
     """Messages replayed in event-time order, equal times kept in one batch."""
-    from basketflow.plans.streams import online_features_over, order_topic_files
+    from basketflow.operators.features import online_features_over
+    from basketflow.sources.topic import order_topic_files
     from basketflow.schema import MESSAGE_SCHEMA
 
     path = data_dir("sf0.001")
