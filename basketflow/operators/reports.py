@@ -255,23 +255,47 @@ def sales_by_category(events: DataFrame) -> DataFrame:
 def customer_features(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Activity counts, spend and habits per (user_id, user_session).
 
-    Distinct days come from a per-group set of dates and the busiest weekday from a
-    per-group frequency map; both are bounded by the calendar, so hot sessions stay
-    cheap and nothing needs a second shuffle.
+    Two plain hash aggregations: first per (user, session, UTC day), which collapses a
+    hot session to one row per day before the shuffle, then per (user, session). The
+    number of day rows gives the distinct active days, and seven weekday counters give
+    the busiest weekday (the lowest number on ties) without per-group sets or maps.
     """
-    p = clean_price("price")
-    return events.groupBy("user_id", "user_session").agg(
-        F.count(F.lit(1)).cast("int").alias("total_events"),
-        F.count_if(is_event("event_type", "view")).cast("int").alias("view_count"),
-        F.count_if(is_event("event_type", "cart")).cast("int").alias("cart_count"),
-        F.count_if(is_event("event_type", "purchase")).cast("int").alias("purchase_count"),
-        (F.sum(money("price")).cast("double") / F.count(p)).alias("avg_price"),
-        F.coalesce(
-            F.sum(F.when(is_event("event_type", "purchase"), money("price"))).cast("double"),
-            F.lit(0.0),
-        ).alias("total_spent"),
-        F.size(F.collect_set(F.to_date("event_time"))).cast("int").alias("active_days"),
-        F.mode(weekday("event_time"), True).cast("int").alias("most_active_weekday"),
+    per_day = events.groupBy("user_id", "user_session", F.to_date("event_time").alias("_day")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(is_event("event_type", "view")).alias("_views"),
+        F.count_if(is_event("event_type", "cart")).alias("_carts"),
+        F.count_if(is_event("event_type", "purchase")).alias("_purchases"),
+        F.sum(money("price")).alias("_price_sum"),
+        F.count(clean_price("price")).alias("_prices"),
+        F.sum(F.when(is_event("event_type", "purchase"), money("price"))).alias("_spent"),
+        F.first(weekday("event_time"), ignorenulls=True).alias("_weekday"),
+    )
+    weekdays = range(1, 8)
+    per_session = per_day.groupBy("user_id", "user_session").agg(
+        F.sum("_n").alias("_n"),
+        F.sum("_views").alias("_views"),
+        F.sum("_carts").alias("_carts"),
+        F.sum("_purchases").alias("_purchases"),
+        F.sum("_price_sum").alias("_price_sum"),
+        F.sum("_prices").alias("_prices"),
+        F.sum("_spent").alias("_spent"),
+        F.count("_day").alias("_days"),
+        *[F.sum(F.when(F.col("_weekday") == d, F.col("_n")).otherwise(0)).alias(f"_wd{d}") for d in weekdays],
+    )
+    by_weekday = F.array(*[F.col(f"_wd{d}") for d in weekdays])
+    return per_session.select(
+        "user_id",
+        "user_session",
+        F.col("_n").cast("int").alias("total_events"),
+        F.col("_views").cast("int").alias("view_count"),
+        F.col("_carts").cast("int").alias("cart_count"),
+        F.col("_purchases").cast("int").alias("purchase_count"),
+        (F.col("_price_sum").cast("double") / F.col("_prices")).alias("avg_price"),
+        F.coalesce(F.col("_spent").cast("double"), F.lit(0.0)).alias("total_spent"),
+        F.col("_days").cast("int").alias("active_days"),
+        F.when(F.col("_days") > 0, F.array_position(by_weekday, F.array_max(by_weekday)))
+        .cast("int")
+        .alias("most_active_weekday"),
         F.lit(as_of).cast("timestamp").alias("feature_timestamp"),
     )
 
