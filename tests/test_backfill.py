@@ -114,3 +114,13 @@ def test_publish_reads_back_what_was_kept(spark):
     row = published.first()
     obj = json.loads(row.value)
     assert obj["event_id"] == row.event_id and len(obj) == 9
+
+
+def test_rebase_keeps_weekday_and_time_of_day(spark):
+    path = data_dir("odd")
+    got = backfill.export_time_rebase(spark, path).join(shop_events(spark, path), ["source_file", "line_no"])
+    bad = got.filter(
+        (F.dayofweek("new_event_time") != F.dayofweek("event_time"))
+        | (F.date_format("new_event_time", "HH:mm:ss") != F.date_format("event_time", "HH:mm:ss"))
+    )
+    assert bad.count() == 0

@@ -242,3 +242,10 @@ def test_stream_scores_equal_batch_scores_for_in_order_input(spark):
              for r in model.score(batch_feats, keep=["partition", "offset"]).collect()}
     assert streamed.keys() == batch.keys()
     assert all(abs(streamed[k] - batch[k]) <= 1e-12 for k in batch)
+
+
+def test_stream_fact_equals_batch_enrichment(spark):
+    path = data_dir("sf0.001")
+    got = streams.stream_ingest_fact(spark, path)
+    want = messages.message_enrich(spark, path).withColumn("event_date", F.to_date("event_time"))
+    _same(got, want)
