@@ -249,3 +249,18 @@ def test_stream_fact_equals_batch_enrichment(spark):
     got = streams.stream_ingest_fact(spark, path)
     want = messages.message_enrich(spark, path).withColumn("event_date", F.to_date("event_time"))
     _same(got, want)
+
+
+def test_fact_compaction_keeps_rows_and_reads_later_batches(spark):
+    path = data_dir("sf0.001")
+    got = streams.fact_table_compaction(spark, path)
+    want = messages.message_enrich(spark, path).withColumn("event_date", F.to_date("event_time"))
+    _same(got, want)
+    folder = _local(run_folder(spark, "test_compaction_fact"))
+    root = f"{folder}/raw_events"
+    rows = want.select("partition", "offset", "event_id", *fact.FACT_COLUMNS)
+    fact.write_batch(rows.filter("offset % 2 = 0"), root, "stream", 0)
+    assert fact.compact_batches(spark, root, "stream") == 0
+    assert fact.compact_batches(spark, root, "stream") == 0
+    fact.write_batch(rows.filter("offset % 2 = 1"), root, "stream", 1)
+    _same(fact.read_current(spark, root, "stream"), want)
