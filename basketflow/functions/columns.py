@@ -57,6 +57,7 @@ def weekday(ts: str | Column) -> Column:
 
 
 def event_date(ts: str | Column) -> Column:
+    """UTC calendar date of a timestamp (in the session time zone)."""
     return F.to_date(_col(ts))
 
 

@@ -43,6 +43,7 @@ def with_labels(cart_rows: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def cart_labels(events: DataFrame) -> DataFrame:
+    """Every cart with its session and a 0/1 purchase label."""
     return with_labels(carts(events), events).select(
         "source_file", "line_no", "user_session", "label"
     )
@@ -84,6 +85,7 @@ def popularity_from_daily(daily: DataFrame) -> DataFrame:
 
 
 def category_daily_popularity(events: DataFrame) -> DataFrame:
+    """Events per category code and day, with the code's events on earlier days."""
     return popularity_from_daily(daily_category_counts(events))
 
 
@@ -113,6 +115,7 @@ def with_price_ratio(cart_rows: DataFrame, means: DataFrame) -> DataFrame:
 
 
 def price_vs_category_avg(events: DataFrame) -> DataFrame:
+    """Each cart's category mean price and its price relative to it."""
     cart_rows = carts(events)
     return with_price_ratio(cart_rows, category_means(cart_rows)).select(
         "source_file", "line_no", "category_code", "category_mean", "price_ratio"
@@ -134,6 +137,7 @@ def calendar_features(df: DataFrame, weekend_days: Iterable[int] = DEFAULT_WEEKE
 
 
 def cart_calendar_features(events: DataFrame) -> DataFrame:
+    """Hour, weekday and weekend flag of every cart."""
     return calendar_features(carts(events)).select(
         "source_file", "line_no", "hour", "event_weekday", "is_weekend"
     )

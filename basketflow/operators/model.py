@@ -130,6 +130,7 @@ class Encoding:
 
 
 def assemble(cart_features: DataFrame, encoding: Encoding, keep: list[str]) -> DataFrame:
+    """Keep ``keep`` and add the fixed-order feature array of each row."""
     return cart_features.select(*keep, encoding.vector().alias("features"))
 
 

@@ -26,10 +26,12 @@ from basketflow.functions import (
 
 
 def purchases(events: DataFrame) -> DataFrame:
+    """Events whose type is exactly 'purchase'."""
     return events.filter(F.col("event_type") == "purchase")
 
 
 def carts(events: DataFrame) -> DataFrame:
+    """Events whose type is exactly 'cart'."""
     return events.filter(F.col("event_type") == "cart")
 
 

@@ -26,18 +26,21 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_segment_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which replay segments each export line falls in (a line can be in two)."""
     return backfill.slice_segments(_events(spark, data_dir)).select(
         "source_file", "line_no", F.col("segment").cast("int")
     )
 
 
 def export_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export lines kept by the seeded one-in-ten sample."""
     return backfill.sample_rows(
         _events(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED, ["source_file", "line_no"]
     ).select("source_file", "line_no")
 
 
 def export_time_rebase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export event moved forward by whole weeks to the replay date."""
     days = backfill.week_shift_days(REPLAY_AS_OF)
     return _events(spark, data_dir).select(
         "source_file", "line_no", backfill.shift_time("event_time", days).alias("new_event_time")
@@ -45,17 +48,20 @@ def export_time_rebase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stable, unique event id for every export line."""
     return _events(spark, data_dir).select(
         "source_file", "line_no", backfill.stable_event_id("source_file", "line_no").alias("event_id")
     )
 
 
 def event_json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export event as one JSON message with every field written out."""
     events = _events(spark, data_dir)
     return events.select("source_file", "line_no", backfill.json_message(events).alias("value"))
 
 
 def backfill_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All kept (line, segment) pairs of the replay, re-dated and typed."""
     return backfill.backfill_events(
         _events(spark, data_dir), REPLAY_AS_OF, SAMPLE_FRACTION, SAMPLE_SEED
     )

@@ -21,22 +21,27 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline panel: events, purchases and purchases as a share of all events."""
     return reports.conversion_rate(_events(spark, data_dir))
 
 
 def brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight brands with the most purchases."""
     return reports.brand_share(_events(spark, data_dir), k=8)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase revenue per calendar month."""
     return reports.monthly_revenue(_events(spark, data_dir))
 
 
 def latest_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of the most recent month that has any."""
     return reports.latest_month_revenue(_events(spark, data_dir))
 
 
 def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases per price tier over all named top-level categories."""
     return reports.price_tiers(_events(spark, data_dir))
 
 
@@ -46,38 +51,47 @@ def price_tiers_selected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven top-level categories with the most purchase revenue."""
     return reports.category_leaderboard(_events(spark, data_dir), k=7)
 
 
 def weekday_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of every type per day of the week."""
     return reports.weekday_activity(_events(spark, data_dir))
 
 
 def hourly_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and highest purchase price per hour with purchases."""
     return reports.hourly_price_stats(_events(spark, data_dir))
 
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving mean and maximum of hourly purchase prices over three purchase hours."""
     return reports.price_trend(reports.hourly_price_stats(_events(spark, data_dir)))
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-level categories offered as dashboard filter choices."""
     return reports.distinct_categories(_events(spark, data_dir))
 
 
 def sales_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase revenue per minute with purchases."""
     return reports.sales_per_minute(_events(spark, data_dir))
 
 
 def user_cart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart events per user over the whole history."""
     return reports.user_cart_counts(_events(spark, data_dir))
 
 
 def recent_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten newest purchases."""
     return reports.recent_purchases(_events(spark, data_dir), k=10)
 
 
 def activity_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per session and per category code: the state behind online features."""
     return reports.activity_counters(_events(spark, data_dir))
 
 
@@ -100,6 +114,7 @@ def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart and purchase events with the columns model training reads."""
     return reports.training_extract(_events(spark, data_dir))
 
 

@@ -15,26 +15,32 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cart_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cart labelled 1 when its session contains a purchase."""
     return features.cart_labels(_events(spark, data_dir))
 
 
 def session_activity_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every event, its session's events at strictly earlier times."""
     return features.session_activity_before(_events(spark, data_dir))
 
 
 def category_daily_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category code and day, the code's events on all earlier days."""
     return features.category_daily_popularity(_events(spark, data_dir))
 
 
 def price_vs_category_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cart's price over the mean cart price of its category code."""
     return features.price_vs_category_avg(_events(spark, data_dir))
 
 
 def cart_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour of day and weekend flag of each cart."""
     return features.cart_calendar_features(_events(spark, data_dir))
 
 
 def cart_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model input of each labelled cart, before encoding."""
     return features.cart_features(_events(spark, data_dir))
 
 

@@ -15,11 +15,13 @@ from basketflow.sources.tables import minute_sales, prediction_log, wire_message
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine event fields of each message as text; broken payloads give NULLs."""
     use_utc(spark)
     return decode_messages(wire_messages(spark, data_dir))
 
 
 def message_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages as typed events with category levels and weekday."""
     use_utc(spark)
     return message_events(wire_messages(spark, data_dir))
 
@@ -44,6 +46,7 @@ def select_cart_candidates(events: DataFrame, limit: int | None = 100) -> DataFr
 
 
 def cart_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred oldest cart messages, the ones a scoring batch would take first."""
     use_utc(spark)
     return select_cart_candidates(message_events(wire_messages(spark, data_dir)), limit=100)
 
@@ -67,15 +70,18 @@ def sales_minute_upsert_add(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of entries in the prediction log."""
     return predictions.entry_count(prediction_log(spark, data_dir))
 
 
 def prediction_log_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 10,000 prediction log entries, typed, oldest first."""
     use_utc(spark)
     return predictions.log_tail(prediction_log(spark, data_dir), n=10_000)
 
 
 def prediction_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent purchase probability in the prediction log."""
     return predictions.gauge(prediction_log(spark, data_dir))
 
 

@@ -28,25 +28,30 @@ def _all_cart_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category indicator columns of the model, fitted on all carts."""
     return mdl.fit_vocabulary(_all_cart_features(spark, data_dir))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population standard deviation of the three scaled inputs."""
     return mdl.fit_scaling(_all_cart_features(spark, data_dir))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's feature vector and label for every cart."""
     rows = reliable_checkpoint(_all_cart_features(spark, data_dir))
     enc = mdl.Encoding.collect(mdl.fit_vocabulary(rows), mdl.fit_scaling(rows))
     return mdl.assemble(rows, enc, keep=KEYS + ["label"]).select(*KEYS, "features", "label")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded 80/20 train and hold-out split of carts, per label."""
     labelled = feat.cart_labels(_events(spark, data_dir)).select(*KEYS, "label")
     return mdl.stratified_split(labelled).select(*KEYS, "label", "split")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced class weights over the training carts."""
     split = stratified_split(spark, data_dir)
     return mdl.class_weights(split.filter(F.col("split") == "train"))
 
@@ -64,10 +69,12 @@ def _stand_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support of a fixed price-based score."""
     return mdl.classification_report(_stand_in_scores(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of a fixed price-based score against the cart labels."""
     return mdl.roc_auc(_stand_in_scores(spark, data_dir))
 
 

@@ -13,5 +13,6 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists."""
     p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))

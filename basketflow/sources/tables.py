@@ -9,6 +9,7 @@ from basketflow.session import table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a table folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -22,6 +22,7 @@ DEFAULT_COMPACT_EVERY = 100
 
 
 def write_part(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Write one batch's rows, replacing an earlier attempt of the same batch."""
     rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
