@@ -264,3 +264,13 @@ def test_fact_compaction_keeps_rows_and_reads_later_batches(spark):
     assert fact.compact_batches(spark, root, "stream") == 0
     fact.write_batch(rows.filter("offset % 2 = 1"), root, "stream", 1)
     _same(fact.read_current(spark, root, "stream"), want)
+
+
+def test_captured_topic_files_hold_at_most_5000_messages(spark):
+    import pyarrow.parquet as pq
+
+    topic = _local(streams.captured_topic(spark, data_dir("sf0.01")).location)
+    files = [f for f in os.listdir(topic) if f.endswith(".parquet")]
+    sizes = [pq.ParquetFile(os.path.join(topic, f)).metadata.num_rows for f in files]
+    assert sum(sizes) == wire_messages(spark, data_dir("sf0.01")).count()
+    assert max(sizes) <= 5000
