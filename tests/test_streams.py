@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.operators import model as mdl
-from basketflow.operators.reports import activity_counters, user_cart_counts
+from basketflow.operators.reports import activity_counters, sales_per_minute, user_cart_counts
 from basketflow.plans import messages, streams, training
 from basketflow.session import run_folder
 from basketflow.sources import fact
@@ -305,3 +305,29 @@ def test_bucketed_session_state_compacts_and_prunes(spark):
     state_scans = [f for f in re.findall(r"PartitionFilters: \[[^\]]*\]", plan) if "bucket#" in f]
     assert len(state_scans) >= 2
     assert all(re.search(rf"bucket#\d+ = {bucket}\)", f) for f in state_scans), state_scans
+
+
+def test_fan_out_sinks_equal_their_batch_definitions(spark):
+    from basketflow.streaming.state import read_state
+
+    path = data_dir("sf0.001")
+    model, _ = training.fit_purchase_model(training._events(spark, path), mdl.TreeParams(rounds=5))
+    folder = _local(run_folder(spark, "test_fan_out"))
+    tables = jobs.FanOutTables.under(folder)
+    query = jobs.start_fan_out(
+        spark, streams.captured_topic(spark, path), tables, jobs.StreamSettings(f"{folder}/ck"),
+        model=model, category_means=streams.training_category_means(spark, path), compact_every=3,
+    )
+    jobs.run_until_done(query)
+    events = message_events(wire_messages(spark, path))
+    _same(
+        fact.read_fact(spark, tables.fact, "stream").drop("batch_id"),
+        events.withColumn("event_date", F.to_date("event_time")).select(
+            "partition", "offset", "event_id", *fact.FACT_COLUMNS),
+    )
+    _same(streams.minute_totals(spark, tables.sales), sales_per_minute(events))
+    _same(read_state(spark, tables.carts, jobs.CART_PART, ["user_id"], "cart_count"), user_cart_counts(events))
+    _same(read_state(spark, tables.counters, jobs.COUNTER_PART, ["kind", "name"], "events"),
+          activity_counters(events))
+    carts = events.filter(F.col("event_type") == "cart").count()
+    assert spark.read.parquet(tables.log).count() == carts
