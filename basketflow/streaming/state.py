@@ -21,14 +21,9 @@ COMPACTED = "_compacted"
 DEFAULT_COMPACT_EVERY = 100
 
 
-def write_part(
-    rows: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None
-) -> None:
+def write_part(rows: DataFrame, root: str, batch_id: int) -> None:
     """Write one batch's rows, replacing an earlier attempt of the same batch."""
-    writer = rows.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
 def read_parts(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
@@ -70,24 +65,18 @@ def read_state(
     value: str,
     before: int | None = None,
     only: DataFrame | None = None,
-    partitions: dict[str, list] | None = None,
 ) -> DataFrame:
     """``value`` summed per ``keys`` over all batches before ``before`` (all when None).
 
-    ``only`` (a small DataFrame of key values) restricts the rows before summing.
-    ``partitions`` maps a partition column to the values to read, so the snapshot and
-    the parts are pruned to those partitions when the files are listed.
+    ``only`` (a small DataFrame of key values, broadcast) keeps just those keys before
+    summing, so the aggregation shuffles only the rows a micro-batch needs.
     """
     upto = latest_snapshot(spark, root, before)
     parts = read_parts(spark, root, schema, before).select(*keys, value, "batch_id")
-    for column, values in (partitions or {}).items():
-        parts = parts.filter(F.col(column).isin(values))
     if upto is None:
         rows = parts.drop("batch_id")
     else:
         snap = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{COMPACTED}/upto={upto}")
-        for column, values in (partitions or {}).items():
-            snap = snap.filter(F.col(column).isin(values))
         rows = snap.select(*keys, value).unionByName(
             parts.filter(F.col("batch_id") > upto).drop("batch_id")
         )
@@ -105,7 +94,6 @@ def maybe_compact(
     value: str,
     batch_id: int,
     every: int = DEFAULT_COMPACT_EVERY,
-    partition_by: list[str] | None = None,
 ) -> None:
     """At every ``every``-th batch, fold all committed batches (those before this one)
     into a new snapshot. A snapshot is written once and never overwritten while read."""
@@ -114,7 +102,4 @@ def maybe_compact(
     target = f"{root.rstrip('/')}/{COMPACTED}/upto={batch_id - 1}"
     if exists(spark, f"{target}/_SUCCESS"):
         return
-    writer = read_state(spark, root, schema, keys, value, before=batch_id).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    read_state(spark, root, schema, keys, value, before=batch_id).write.mode("overwrite").parquet(target)
