@@ -323,3 +323,14 @@ def test_session_state_compacts_and_restricts(spark):
     one = want.limit(1).checkpoint()
     picked = read_state(spark, f"{state}/sessions", jobs.SESSION_STATE, ["user_session"], "events", only=one)
     _same(picked, one)
+
+
+def test_watermarked_totals_never_exceed_full_totals(spark):
+    path = data_dir("sf0.001")
+    got = streams.stream_watermarked_sales(spark, path)
+    full = sales_per_minute(message_events(wire_messages(spark, path))).withColumnRenamed(
+        "total_sales", "full")
+    joined = got.join(full, "minute", "left")
+    assert joined.filter(F.col("full").isNull() & F.col("total_sales").isNotNull()).count() == 0
+    assert joined.filter(F.col("total_sales") > F.col("full") + 1e-9).count() == 0
+    assert got.count() > 0
