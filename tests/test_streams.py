@@ -27,8 +27,9 @@ def _same(a, b):
     frames_equal(spark_rows(a), spark_rows(b.select(*a.columns)))
 
 
-def test_stream_enrich_equals_batch(spark):
-    path = data_dir("sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_enrich_equals_batch(spark, folder):
+    path = data_dir(folder)
     _same(streams.stream_enrich(spark, path), messages.message_enrich(spark, path))
 
 
