@@ -335,3 +335,19 @@ def test_watermarked_totals_never_exceed_full_totals(spark):
     assert joined.filter(F.col("full").isNull() & F.col("total_sales").isNotNull()).count() == 0
     assert joined.filter(F.col("total_sales") > F.col("full") + 1e-9).count() == 0
     assert got.count() > 0
+
+
+def test_fan_out_runs_on_a_processing_time_trigger(spark):
+    path = data_dir("sf0.001")
+    folder = _local(run_folder(spark, "test_trigger"))
+    tables = jobs.FanOutTables.under(folder)
+    settings = jobs.StreamSettings(checkpoint=f"{folder}/ck", trigger="1 second", query_name="fan_out_test")
+    query = jobs.start_fan_out(spark, streams.captured_topic(spark, path), tables, settings)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert query.exception() is None
+    got = fact.read_fact(spark, tables.fact, "stream").count()
+    assert got == wire_messages(spark, path).count()
+    assert not os.path.exists(tables.log)
