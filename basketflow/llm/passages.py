@@ -10,8 +10,8 @@ The work is split by *blocks* of documents, sized by text volume:
    offer the same ones (the smallest phrase hash of each window). Phrases offered twice or
    more anywhere are recurring.
 2. Each block compiles its recurring phrases into one Aho-Corasick automaton and streams
-   its documents through it, which locates every occurrence. Only the windows around an
-   occurrence can repeat, and only those are compared across blocks, once per block.
+   its documents through it, which locates every occurrence. A window can only repeat
+   if its own phrase was located; those are compared across blocks, once per block.
 3. Each block learns which of its windows start in an earlier document elsewhere, and
    removes the words these cover, along with repeats inside the block.
 
@@ -40,7 +40,9 @@ _LAST = 2**63 - 1
 
 
 def _codes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(crc32, words), np.uint64, len(words))
+    """A 16-bit code per word. Phrases of equal codes are nearly always equal; the windows
+    around them are compared by hashes of the whole words."""
+    return np.fromiter(map(crc32, words), np.uint32, len(words)).astype(np.uint16)
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -60,7 +62,7 @@ def chosen_phrases(codes: np.ndarray, window: int, phrase: int) -> np.ndarray:
     equal phrases wherever they stand.
     """
     width = window - phrase + 1
-    h = ngram_hashes(codes, phrase)
+    h = ngram_hashes(codes.astype(np.uint64), phrase)
     if len(h) < width:
         return np.empty(0, np.int64)
     least = _sliding(h, width, np.minimum)
@@ -78,48 +80,49 @@ def _offer(window: int, phrase: int):
                     codes = _codes(words)
                     at = chosen_phrases(codes, window, phrase)
                     if len(at):
-                        phrases.append(codes.astype(np.uint32)[at[:, None] + np.arange(phrase)])
+                        phrases.append(codes[at[:, None] + np.arange(phrase)])
                         owner.append(np.full(len(at), blocks[i]))
                 if phrases:
-                    rows = np.ascontiguousarray(np.concatenate(phrases)).view(f"V{4 * phrase}").ravel()
+                    rows = np.ascontiguousarray(np.concatenate(phrases)).view(f"V{2 * phrase}").ravel()
                     yield pd.DataFrame({"phrase": [r.tobytes() for r in rows], "block": np.concatenate(owner)})
 
     return offer
 
 
-def _automaton(phrases: pd.Series, phrase: int) -> ahocorasick.Automaton | None:
+def _automaton(phrases: pd.Series) -> ahocorasick.Automaton | None:
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
     for codes in phrases:
-        automaton.add_word(tuple(np.frombuffer(codes, np.uint32).tolist()))
+        automaton.add_word(tuple(np.frombuffer(codes, np.uint16).tolist()))
     if not len(phrases):
         return None
     automaton.make_automaton()
     return automaton
 
 
-def _near(starts: list[int], n_words: int, window: int, phrase: int) -> np.ndarray:
-    """Starts of the windows that hold a located phrase."""
-    mark = np.zeros(n_words + 1, np.int32)
-    at = np.asarray(starts)
-    np.add.at(mark, np.maximum(at - (window - phrase), 0), 1)
-    np.add.at(mark, at + 1, -1)
-    return np.flatnonzero(np.cumsum(mark)[: n_words - window + 1] > 0)
+def _candidates(codes: np.ndarray, starts: list[int], window: int, phrase: int) -> np.ndarray:
+    """Starts of the windows that can repeat: the phrase they offer was located."""
+    width = window - phrase + 1
+    h = ngram_hashes(codes.astype(np.uint64), phrase)
+    located = np.full(len(h), 2**64 - 1, np.uint64)
+    located[starts] = h[starts]
+    return np.flatnonzero(_sliding(located, width, np.minimum) == _sliding(h, width, np.minimum))
 
 
 def _locate(window: int, phrase: int):
     def locate(docs: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
         """Per window near a recurring phrase: its hash and first document in the block."""
-        automaton = _automaton(phrases["phrase"], phrase)
+        automaton = _automaton(phrases["phrase"])
         hashes, owner = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         if automaton is not None:
             for doc, text in zip(docs["doc"], docs["text"]):
                 words = split_words(text)
                 if len(words) < window:
                     continue
-                ends = [end for end, _ in automaton.iter(tuple(map(crc32, words)))]
-                if ends:
-                    at = _near([e - phrase + 1 for e in ends], len(words), window, phrase)
-                    found = np.unique(ngram_hashes(word_hashes(words), window)[at])
+                codes = _codes(words)
+                starts = [end - phrase + 1 for end, _ in automaton.iter(tuple(codes.tolist()))]
+                at = _candidates(codes, starts, window, phrase) if starts else starts
+                if len(at):
+                    found = ngram_hashes(word_hashes(words), window)[at]
                     hashes.append(found)
                     owner.append(np.full(len(found), doc))
         h, d = np.concatenate(hashes), np.concatenate(owner)
