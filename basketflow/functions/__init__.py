@@ -7,7 +7,9 @@ from basketflow.functions.columns import (
     event_date,
     is_event,
     money,
+    money_sum,
     parse_event_time,
+    parse_price,
     parse_whole_number,
     price_tier,
     strip_nonfinite_quotes,

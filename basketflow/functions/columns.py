@@ -42,8 +42,22 @@ def clean_price(price: str | Column) -> Column:
 
 
 def money(price: str | Column) -> Column:
-    """A price as an exact two-place decimal, so sums do not depend on row order."""
-    return clean_price(price).cast("decimal(18,2)")
+    """A price as an exact two-place decimal, so sums do not depend on row order.
+
+    Only numbers of more than 28 digits do not fit and give NULL.
+    """
+    return clean_price(price).try_cast("decimal(30,2)")
+
+
+def money_sum(price: str | Column) -> Column:
+    """The sum of all prices as a double; NULL if there is none.
+
+    Prices of up to 16 digits are summed exactly and fast, any others as doubles.
+    """
+    value = clean_price(price)
+    exact = value.try_cast("decimal(18,2)")
+    total, rest = F.sum(exact).cast("double"), F.sum(F.when(exact.isNull(), value))
+    return F.coalesce(total + rest, total, rest)
 
 
 def is_event(event_type: str | Column, name: str) -> Column:
@@ -85,6 +99,13 @@ def parse_whole_number(text: str | Column, target: str) -> Column:
     return F.coalesce(t.try_cast(target), F.when(exact == F.floor(exact), exact.try_cast(target)))
 
 
+def parse_price(text: str | Column) -> Column:
+    """A price from decimal or exponent text; names such as NaN or Infinity, type suffixes
+    and other text give NULL."""
+    t = _col(text)
+    return F.when(~t.rlike(r"[^0-9eE.+\-\s]"), t.try_cast("double"))
+
+
 def strip_nonfinite_quotes(text: str | Column) -> Column:
     """Bare NaN and Infinity tokens decode as quoted text; drop the quotes."""
     t = _col(text)

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions import category_level, clean_price, money, weekday
+from basketflow.functions import category_level, clean_price, money_sum, weekday
 from basketflow.operators.ordering import count_strictly_before
 from basketflow.operators.reports import carts, purchases
 
@@ -95,7 +95,7 @@ def category_means(cart_rows: DataFrame) -> DataFrame:
         cart_rows.filter(F.col("category_code").isNotNull())
         .groupBy("category_code")
         .agg(
-            (F.sum(money("price")).cast("double") / F.count(clean_price("price"))).alias(
+            (money_sum("price") / F.count(clean_price("price"))).alias(
                 "category_mean"
             )
         )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.session import reliable_checkpoint
+
 
 def count_strictly_before(
     events: DataFrame,
@@ -18,9 +20,11 @@ def count_strictly_before(
     time_col: str,
     out: str = "before",
     bucket: str = "day",
+    weight: str | None = None,
 ) -> DataFrame:
     """Per distinct ``(key, time_col)``: the number of rows with the same key and a
-    strictly earlier time. Rows with equal times do not count each other.
+    strictly earlier time. Rows with equal times do not count each other. With ``weight``,
+    a column of counts, each row stands for that many.
 
     All steps are distributed:
 
@@ -37,7 +41,7 @@ def count_strictly_before(
     per_time = (
         events.filter(F.col(key).isNotNull() & F.col(time_col).isNotNull())
         .groupBy(key, time_col)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_n"))
         .withColumn("_bucket", F.date_trunc(bucket, time_col))
     )
     earlier_times = Window.partitionBy(key, "_bucket").orderBy(time_col).rowsBetween(
@@ -73,7 +77,9 @@ def running_total_before(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value) if isinstance(value, str) else value
-    ranged = (
+    # Each run of a range partitioning samples its own bounds, so offsets and rows must come
+    # from one written copy.
+    ranged = reliable_checkpoint(
         df.withColumn("_v", v)
         .repartitionByRange(n, *order)
         .withColumn("_part", F.spark_partition_id())

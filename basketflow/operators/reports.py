@@ -20,6 +20,7 @@ from basketflow.functions import (
     clean_price,
     is_event,
     money,
+    money_sum,
     price_tier,
     weekday,
 )
@@ -40,7 +41,7 @@ def _level1() -> Column:
 
 
 def _money_sum(c: str = "price") -> Column:
-    return F.sum(money(c)).cast("double")
+    return money_sum(c)
 
 
 def _ranked(top: DataFrame, order: list[Column]) -> DataFrame:
@@ -54,14 +55,12 @@ def conversion_rate(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_events"),
         F.count_if(is_event("event_type", "purchase")).alias("purchases"),
     )
-    pct = F.try_divide(
-        F.col("purchases").cast("decimal(38,0)") * F.lit(100),
-        F.col("total_events").cast("decimal(38,0)"),
-    )
+    # Hundredths of a percent in whole numbers, rounded half up once.
+    hundredths = F.expr("(20000 * purchases + total_events) div nullif(2 * total_events, 0)")
     return agg.select(
         F.col("total_events").cast("bigint"),
         F.col("purchases").cast("bigint"),
-        F.round(pct, 2).cast("decimal(10,2)").alias("conversion_pct"),
+        (hundredths.cast("decimal(20,0)") / 100).cast("decimal(10,2)").alias("conversion_pct"),
     )
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,14 +52,24 @@ def _physical_line_numbers(df: DataFrame) -> DataFrame:
 def scan_export_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The eight event columns of export CSV files, matched by header name.
 
-    Other columns (``category_id`` and any extra) are ignored; every field is read as
-    text and typed here, so an empty field is NULL and bad values never fail the job.
-    ``source_file`` is the file name and ``line_no`` the file's own line number column
-    when it carries one, else the physical line (the header is line 1).
+    Files may order their columns differently or carry extra ones (``category_id`` among
+    them), which are ignored; every field is read as text and typed here, so an empty field
+    is NULL and bad values never fail the job. ``source_file`` is the file name and
+    ``line_no`` the file's own line number column when it carries one, else the physical
+    line (the header is line 1).
     """
     found = existing_paths(spark, paths)
     if not found:
         raise FileNotFoundError(f"none of the export files exist: {paths}")
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in found:
+        header = tuple(spark.read.option("header", True).csv(path).columns)
+        by_header.setdefault(header, []).append(path)
+    return reduce(DataFrame.unionByName, (_scan_alike(spark, alike) for alike in by_header.values()))
+
+
+def _scan_alike(spark: SparkSession, found: list[str]) -> DataFrame:
+    """Scans export files that share one header."""
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketflow.functions import (
     category_level,
-    clean_price,
     parse_event_time,
+    parse_price,
     parse_whole_number,
     strip_nonfinite_quotes,
     weekday,
@@ -31,11 +32,11 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     """
     keep = ID_COLUMNS if keep is None else keep
     text = F.col("value").cast("string")
-    # Spark's parser stops after the first object; text that does not end the object
-    # (trailing junk, a cut-short payload) is not one JSON object.
+    # Spark's parser stops after the first object. Inside an array it must read to the end,
+    # so trailing text or a second object shows.
     body = F.btrim(text, F.lit(" \t\r\n"))
-    whole = body.startswith("{") & body.endswith("}")
-    data = F.when(whole, F.from_json(text, WIRE_SCHEMA, {"mode": "PERMISSIVE"}))
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(WIRE_SCHEMA), {"allowSingleQuotes": "false"})
+    data = F.when(body.startswith("{"), F.transform(F.array(listed), lambda x: F.when(F.size(x) == 1, x[0]))[0])
     return messages.select(*keep, data.alias("_m")).select(
         *keep,
         *[strip_nonfinite_quotes(F.col(f"_m.{name}")).alias(name) for name in WIRE_FIELDS],
@@ -54,7 +55,7 @@ def enrich_events(decoded: DataFrame) -> DataFrame:
         parse_whole_number("product_id", "int").alias("product_id"),
         "category_code",
         "brand",
-        clean_price(F.col("price").try_cast("double")).alias("price"),
+        parse_price("price").alias("price"),
         parse_whole_number("user_id", "bigint").alias("user_id"),
         "user_session",
         category_level("category_code", 1).alias("category_level1"),

@@ -68,7 +68,7 @@ def read_state(
 ) -> DataFrame:
     """``value`` summed per ``keys`` over all batches before ``before`` (all when None).
 
-    ``only`` (a small DataFrame of key values, broadcast) keeps just those keys before
+    ``only`` (a small DataFrame of some key columns, broadcast) keeps just its values before
     summing, so the aggregation shuffles only the rows a micro-batch needs.
     """
     upto = latest_snapshot(spark, root, before)
@@ -81,7 +81,7 @@ def read_state(
             parts.filter(F.col("batch_id") > upto).drop("batch_id")
         )
     if only is not None:
-        rows = rows.join(F.broadcast(only.select(*keys)), keys, "left_semi")
+        rows = rows.join(F.broadcast(only), only.columns, "left_semi")
     value_type = schema[value].dataType
     return rows.groupBy(*keys).agg(F.sum(value).cast(value_type).alias(value))
 
