@@ -17,7 +17,7 @@ from basketflow.session import run_folder
 from basketflow.sources import fact
 from basketflow.sources.messages import message_events
 from basketflow.sources.tables import wire_messages
-from basketflow.sources.topic import TopicSource
+from basketflow.sources.topic import TopicSource, capture_topic
 from basketflow.streaming import jobs
 from basketflow.streaming.state import read_parts
 from tests.conftest import data_dir, frames_equal, spark_rows
@@ -51,10 +51,10 @@ def _local(path: str) -> str:
 
 def test_ingest_survives_restart_and_replay(spark):
     path = data_dir("sf0.001")
-    topic = _local(streams.captured_topic(spark, path).location)
+    folder = _local(run_folder(spark, "test_restart"))
+    topic = capture_topic(wire_messages(spark, path), f"{folder}/captured", messages_per_file=100)
     files = sorted(f for f in os.listdir(topic) if f.endswith(".parquet"))
     assert len(files) >= 2
-    folder = _local(run_folder(spark, "test_restart"))
     live = f"{folder}/topic"
     os.makedirs(live)
     half = len(files) // 2
