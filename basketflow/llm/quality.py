@@ -27,52 +27,50 @@ MIN_GROUP = 100
 _WIDTH, _SHIFT = 0.02, 0.001
 
 
+def _count(text: Column, characters: str) -> Column:
+    """How many of ``characters`` (the inside of a pattern's brackets) a text holds."""
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once."""
+    """``body(value)`` with the value computed once, also where Spark repeats the expression."""
     return F.transform(F.array(value), body)[0]
 
 
 def _repeated_words(words: Column) -> Column:
     """Words in three-word windows that occur twice or more in the text.
 
-    Each window's hash and position share one number; sorted, equal windows are neighbours.
+    A window's hash and position share one number, the position in the low bits; sorted,
+    equal windows are neighbours.
     """
     def count(v: Column) -> Column:
-        shift = lambda x: F.call_function("shiftright", x, v["bits"])
-        window = lambda i: F.xxhash64(*(F.get(v["words"], i + j) for j in range(3)))
-        starts = F.sequence(F.lit(0), F.size(v["words"]) - 3)
-        codes = F.transform(starts, lambda i: F.call_function("shiftleft", window(i), v["bits"]).bitwiseOR(i.cast("bigint")))
+        window = lambda x, i: F.xxhash64(x, F.get(v["words"], i + 1), F.get(v["words"], i + 2))
+        codes = F.transform(v["words"], lambda x, i: window(x, i).bitwiseAND(v["high"]).bitwiseOR(i.cast("bigint")))
 
         def covered(s: Column) -> Column:
-            same = lambda x, i: F.coalesce(shift(F.get(s, i)) == shift(x), F.lit(False))
-            twice = F.filter(s, lambda x, i: same(x, i + 1) | (F.when(i > 0, same(x, i - 1)).otherwise(False)))
-            at = F.transform(twice, lambda x: x - F.call_function("shiftleft", shift(x), v["bits"]))
+            same = lambda x, i: x.bitwiseAND(v["high"]) == F.get(s, i).bitwiseAND(v["high"])
+            twice = F.filter(s, lambda x, i: same(x, i + 1) | same(x, i - 1))
+            at = F.transform(twice, lambda x: x.bitwiseAND(F.bitwise_not(v["high"])))
             return _let(at, lambda p: F.size(F.array_distinct(F.concat(p, F.transform(p, lambda x: x + 1), F.transform(p, lambda x: x + 2)))))
 
-        return _let(F.sort_array(codes), covered)
+        return _let(F.sort_array(F.slice(codes, 1, F.size(v["words"]) - 2)), covered)
 
     bits = F.length(F.bin(F.size(words).cast("bigint")))
-    return F.when(F.size(words) > 3, _let(F.struct(words.alias("words"), bits.alias("bits")), count)).otherwise(0)
-
-
-def _without(text: Column, characters: str) -> Column:
-    return F.length(F.translate(text, characters, ""))
+    high = -F.call_function("shiftleft", F.lit(1).cast("bigint"), bits)
+    return F.when(F.size(words) > 3, _let(F.struct(words.alias("words"), high.alias("high")), count)).otherwise(0)
 
 
 def measure(docs: DataFrame) -> DataFrame:
     """Adds word, symbol and repetition counts and ``base_failed`` to documents."""
     text = F.coalesce("text", F.lit(""))
     trimmed = F.btrim(text, F.lit(GAP_CHARS))
+    words = F.when(F.length(trimmed) > 0, F.split(trimmed, GAP_PATTERN)).otherwise(F.array().cast("array<string>"))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(GAP_CHARS))) > 0)
     counts = {
-        "n_words": F.size("_words"), "word_chars": _without(text, GAP_CHARS),
-        "n_symbols": F.length(text) - _without(text, SYMBOLS),
-        "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
-        "n_repeat_words": _repeated_words(F.col("_words")),
-        "n_capitals": F.length(text) - _without(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
-        "n_lines": F.size(lines),
+        "n_words": F.size("_words"), "word_chars": F.length(F.array_join("_words", "")),
+        "n_symbols": _count(text, SYMBOLS), "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+        "n_repeat_words": _repeated_words(F.col("_words")), "n_capitals": _count(text, "A-Z"), "n_lines": F.size(lines),
     }
-    words = F.when(F.length(trimmed) > 0, F.split(trimmed, GAP_PATTERN)).otherwise(F.array().cast("array<string>"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
         docs.drop(*counts, "base_failed").withColumn("_words", words)
