@@ -20,8 +20,14 @@ from basketflow.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that the quality rules reject."""
-    return judge(measure(docs)).filter("kept").select(docs.columns)
+    """Drops documents that the quality rules reject.
+
+    The measured documents are written once, because the rules read them twice: for the
+    limits and for the verdicts.
+    """
+    path = f"{run_folder(spark, 'quality_rules')}/measured"
+    measure(docs).write.parquet(path)
+    return judge(spark.read.parquet(path)).filter("kept").select(docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
