@@ -380,3 +380,30 @@ def category_funnel(events: DataFrame) -> DataFrame:
         F.round(F.try_divide(F.col("buying_sessions").cast("double"), F.col("carting_sessions")), 4)
         .alias("cart_to_purchase"),
     )
+
+
+def cohort_retention(events: DataFrame) -> DataFrame:
+    """Per week of first purchase and number of weeks after it: customers who bought again.
+
+    Purchases first collapse to one row per customer and week, so the window over a customer
+    holds at most one row per week however much they buy. Purchases without a customer or a
+    time are left out.
+    """
+    week = F.to_date(F.date_trunc("week", "event_time"))
+    weeks = (
+        purchases(events)
+        .filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        .select("user_id", week.alias("week"))
+        .distinct()
+    )
+    first = F.min("week").over(Window.partitionBy("user_id"))
+    later = (F.date_diff("week", "cohort_week") / 7).cast("int")
+    buyers = (
+        weeks.withColumn("cohort_week", first)
+        .groupBy("cohort_week", later.alias("weeks_later"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("buyers"))
+    )
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_week"))
+    return buyers.withColumn("cohort_size", size).select(
+        "cohort_week", "weeks_later", "cohort_size", "buyers", (F.col("buyers") / F.col("cohort_size")).alias("retention")
+    )

@@ -113,6 +113,11 @@ def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_funnel(_events(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers who first bought in a week, how many bought again in each later week."""
+    return reports.cohort_retention(_events(spark, data_dir))
+
+
 def training_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart and purchase events with the columns model training reads."""
     return reports.training_extract(_events(spark, data_dir))
@@ -322,3 +327,14 @@ FROM (SELECT l1 AS category, CAST(t AS DATE) AS day, user_session,
       GROUP BY 1, 2, 3)
 GROUP BY 1, 2
 """
+
+COHORT_RETENTION_SQL = _EVENTS_CTE + """
+, w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', t) AS DATE) AS week
+        FROM e WHERE event_type = 'purchase' AND user_id IS NOT NULL AND t IS NOT NULL),
+f AS (SELECT user_id, MIN(week) AS cohort_week FROM w GROUP BY 1),
+s AS (SELECT cohort_week, COUNT(*) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later,
+       cohort_size, COUNT(*)::BIGINT AS buyers, COUNT(*)::DOUBLE / cohort_size AS retention
+FROM w JOIN f USING (user_id) JOIN s USING (cohort_week)
+GROUP BY 1, 2, 3
+"""

@@ -26,6 +26,7 @@ CASES = [
     ("event_filter", dashboard.EVENT_FILTER_SQL),
     ("training_extract", dashboard.TRAINING_EXTRACT_SQL),
     ("category_funnel", dashboard.CATEGORY_FUNNEL_SQL),
+    ("cohort_retention", dashboard.COHORT_RETENTION_SQL),
 ]
 
 
