@@ -26,8 +26,9 @@ def message_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_events(wire_messages(spark, data_dir))
 
 
-def select_cart_candidates(events: DataFrame, limit: int | None = 100) -> DataFrame:
-    """Carts to score, oldest first (NULL times last), then by partition and offset."""
+def select_cart_candidates(events: DataFrame, limit: int | None = None) -> DataFrame:
+    """Carts to score: all of them, or the ``limit`` oldest (NULL times last), ties by
+    partition and offset."""
     out = carts(events).select(
         "partition",
         "offset",
