@@ -1,15 +1,17 @@
 """Per-micro-batch outputs that make stream sinks idempotent.
 
-Every sink writes its batch's rows to ``<root>/batch_id=<N>`` with overwrite, so a batch
-that is replayed after a failure replaces exactly its own earlier output. Running totals
-are the sum of these per-batch parts. Every ``compact_every`` batches the parts of all
-committed batches are folded into ``<root>/_compacted/upto=<M>``; readers take the newest
-complete snapshot and only the parts after it, so reading state stays cheap however long
-the stream runs.
+Every sink writes its batch's rows to ``<root>/span=<S>/batch_id=<N>`` with overwrite, so a
+batch that is replayed after a failure replaces exactly its own earlier output. Running
+totals are the sum of these per-batch parts. Every ``compact_every`` batches the parts of all
+committed batches are folded into ``<root>/_compacted/upto=<M>``. Readers take the newest
+complete snapshot and open only the spans of ``SPAN_BATCHES`` batches that follow it, so the
+folders read per batch stay bounded however long the stream runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,22 +21,41 @@ from basketflow.sources.files import exists, hadoop_path
 
 COMPACTED = "_compacted"
 DEFAULT_COMPACT_EVERY = 100
+SPAN_BATCHES = 100
+
 
+def write_part(rows: DataFrame, root: str, batch_id: int) -> str:
+    """Write one batch's rows, replacing an earlier attempt of the same batch; returns their folder."""
+    path = f"{root.rstrip('/')}/span={batch_id // SPAN_BATCHES}/batch_id={batch_id}"
+    rows.write.mode("overwrite").parquet(path)
+    return path
 
-def write_part(rows: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's rows, replacing an earlier attempt of the same batch."""
-    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
+def spans_after(spark: SparkSession, root: str, upto: int | None) -> list[str]:
+    """Folders of the spans that hold batches after ``upto`` (all spans when None)."""
+    p, fs = hadoop_path(spark, root)
+    if not fs.exists(p):
+        return []
+    names = (status.getPath().getName() for status in fs.listStatus(p))
+    spans = sorted(int(n.removeprefix("span=")) for n in names if n.startswith("span="))
+    first = 0 if upto is None else (upto + 1) // SPAN_BATCHES
+    return [f"{root.rstrip('/')}/span={s}" for s in spans if s >= first]
 
-def read_parts(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """All parts under ``root`` (with a ``batch_id`` column), optionally only batches
-    before ``before``; empty with ``schema`` when nothing was written yet."""
+
+def read_parts(
+    spark: SparkSession, root: str, schema: StructType, before: int | None = None, after: int | None = None
+) -> DataFrame:
+    """The parts under ``root`` (with a ``batch_id`` column) of the batches after ``after`` and
+    before ``before``; empty with ``schema`` when there are none."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not exists(spark, root):
+    spans = spans_after(spark, root, after)
+    if not spans:
         return spark.createDataFrame([], full)
-    parts = spark.read.schema(full).parquet(root)
+    parts = spark.read.schema(full).option("basePath", root).parquet(*spans).select(*full.names)
     if before is not None:
         parts = parts.filter(F.col("batch_id") < before)
+    if after is not None:
+        parts = parts.filter(F.col("batch_id") > after)
     return parts
 
 
@@ -57,6 +78,16 @@ def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -
     return best
 
 
+def stored_rows(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The newest snapshot and the parts written since, over all batches before ``before``."""
+    upto = latest_snapshot(spark, root, before)
+    parts = read_parts(spark, root, schema, before, upto).select(*schema.names)
+    if upto is None:
+        return parts
+    snapshot = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{COMPACTED}/upto={upto}")
+    return snapshot.unionByName(parts)
+
+
 def read_state(
     spark: SparkSession,
     root: str,
@@ -71,21 +102,23 @@ def read_state(
     ``only`` (a small DataFrame of some key columns, broadcast) keeps just its values before
     summing, so the aggregation shuffles only the rows a micro-batch needs.
     """
-    upto = latest_snapshot(spark, root, before)
-    parts = read_parts(spark, root, schema, before).select(*keys, value, "batch_id")
-    if upto is None:
-        rows = parts.drop("batch_id")
-    else:
-        snap = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{COMPACTED}/upto={upto}")
-        rows = snap.select(*keys, value).unionByName(
-            parts.filter(F.col("batch_id") > upto).drop("batch_id")
-        )
+    rows = stored_rows(spark, root, schema, before)
     if only is not None:
         rows = rows.join(F.broadcast(only), only.columns, "left_semi")
     value_type = schema[value].dataType
     return rows.groupBy(*keys).agg(F.sum(value).cast(value_type).alias(value))
 
 
+def fold_parts(spark: SparkSession, root: str, batch_id: int, every: int, merged: Callable[[], DataFrame]) -> None:
+    """At every ``every``-th batch, write ``merged()``, the state of all committed batches
+    (those before this one), as a new snapshot. A snapshot is never overwritten while read."""
+    if every <= 0 or batch_id == 0 or batch_id % every != 0:
+        return
+    target = f"{root.rstrip('/')}/{COMPACTED}/upto={batch_id - 1}"
+    if not exists(spark, f"{target}/_SUCCESS"):
+        merged().write.mode("overwrite").parquet(target)
+
+
 def maybe_compact(
     spark: SparkSession,
     root: str,
@@ -95,11 +128,5 @@ def maybe_compact(
     batch_id: int,
     every: int = DEFAULT_COMPACT_EVERY,
 ) -> None:
-    """At every ``every``-th batch, fold all committed batches (those before this one)
-    into a new snapshot. A snapshot is written once and never overwritten while read."""
-    if every <= 0 or batch_id == 0 or batch_id % every != 0:
-        return
-    target = f"{root.rstrip('/')}/{COMPACTED}/upto={batch_id - 1}"
-    if exists(spark, f"{target}/_SUCCESS"):
-        return
-    read_state(spark, root, schema, keys, value, before=batch_id).write.mode("overwrite").parquet(target)
+    """Fold summed state into a new snapshot when one is due."""
+    fold_parts(spark, root, batch_id, every, lambda: read_state(spark, root, schema, keys, value, before=batch_id))

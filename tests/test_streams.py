@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.operators import model as mdl
+from basketflow.operators.predictions import latest_per_session
 from basketflow.operators.reports import activity_counters, sales_per_minute, user_cart_counts
 from basketflow.plans import messages, streams, training
 from basketflow.session import run_folder
@@ -19,7 +20,7 @@ from basketflow.sources.messages import message_events
 from basketflow.sources.tables import wire_messages
 from basketflow.sources.topic import TopicSource, capture_topic
 from basketflow.streaming import jobs
-from basketflow.streaming.state import read_parts
+from basketflow.streaming.state import latest_snapshot, maybe_compact, read_parts, read_state, spans_after, write_part
 from tests.conftest import data_dir, frames_equal, spark_rows
 
 
@@ -176,24 +177,54 @@ def test_stream_scores_every_cart(spark, tmp_path):
     bad = scored.filter((F.col("probability") < 0) | (F.col("probability") > 1)
                         | (F.col("prediction") != (F.col("probability") >= 0.4).cast("int")))
     assert bad.count() == 0
-    from basketflow.operators.predictions import latest_per_session
-
-    latest = latest_per_session(scored)
+    latest = jobs.stored_predictions(spark, state)
     assert latest.count() == carts.filter(F.col("user_session").isNotNull()).select("user_session").distinct().count()
 
 
-def test_compacted_state_equals_batch(spark):
-    from basketflow.streaming.state import latest_snapshot, read_state
+def test_latest_predictions_survive_restart_and_folding(spark):
+    """The kept predictions equal those of the whole log, also after a batch ran twice."""
+    path = data_dir("sf0.001")
+    model, _ = training.fit_purchase_model(training._events(spark, path), mdl.TreeParams(rounds=2))
+    folder = _local(run_folder(spark, "test_latest"))
+    state, log_root = f"{folder}/state", f"{folder}/log"
+    means = streams.training_category_means(spark, path)
+    sinks = [jobs.scoring_sink(model, means, state, log_root, compact_every=2), jobs.scoring_state_sink(state)]
+    topic = capture_topic(wire_messages(spark, path), f"{folder}/topic", messages_per_file=200)
 
+    def run():
+        events = jobs.enriched_stream(spark, TopicSource(topic))
+        jobs.run_until_done(jobs.start(events, jobs.fan_out(sinks), jobs.StreamSettings(f"{folder}/ck")))
+
+    run()
+    commits = sorted(int(c) for c in os.listdir(f"{folder}/ck/commits") if c.isdigit())
+    assert len(commits) > 2
+    _forget_commit(f"{folder}/ck", commits[-1])
+    run()
+    _same(jobs.stored_predictions(spark, state), latest_per_session(spark.read.parquet(log_root)))
+
+
+def test_readers_open_only_spans_after_the_snapshot(spark):
+    folder = f"{run_folder(spark, 'test_spans')}/carts"
+    part = spark.createDataFrame([(1, 1)], jobs.CART_PART)
+    for batch in (0, 99, 100, 199, 200, 250, 299):
+        write_part(part, folder, batch)
+        maybe_compact(spark, folder, jobs.CART_PART, ["user_id"], "cart_count", batch)
+    assert spans_after(spark, folder, latest_snapshot(spark, folder)) == [f"{folder}/span=2"]
+    assert read_state(spark, folder, jobs.CART_PART, ["user_id"], "cart_count").first().cart_count == 7
+    assert read_state(spark, folder, jobs.CART_PART, ["user_id"], "cart_count", before=200).first().cart_count == 4
+
+
+def test_compacted_state_equals_batch(spark):
     path = data_dir("sf0.001")
     folder = _local(run_folder(spark, "test_compaction"))
     parts = f"{folder}/cart_parts"
     counters = f"{folder}/counter_parts"
     settings = jobs.StreamSettings(checkpoint=f"{folder}/checkpoint")
+    topic = capture_topic(wire_messages(spark, path), f"{folder}/topic", messages_per_file=100)
     sinks = [jobs.cart_count_sink(parts, compact_every=2), jobs.activity_counter_sink(counters, compact_every=2)]
 
     def run():
-        events = jobs.enriched_stream(spark, streams.captured_topic(spark, path))
+        events = jobs.enriched_stream(spark, TopicSource(topic))
         jobs.run_until_done(jobs.start(events, jobs.fan_out(sinks), settings))
 
     run()
@@ -213,7 +244,7 @@ def test_compacted_state_equals_batch(spark):
 
 
 def test_stream_scores_equal_batch_scores_for_in_order_input(spark):
-    """Messages replayed in event-time order, equal times kept in one batch."""
+    """Messages replayed in event-time order; equal times may fall into two batches."""
     from basketflow.operators.features import online_features_over
     from basketflow.sources.topic import order_topic_files
     from basketflow.schema import MESSAGE_SCHEMA
@@ -226,7 +257,7 @@ def test_stream_scores_equal_batch_scores_for_in_order_input(spark):
     keyed = message_events(msgs, keep=["partition", "offset"]).select("partition", "offset", "event_time")
     (
         msgs.join(keyed, ["partition", "offset"])
-        .repartitionByRange(6, "event_time")
+        .repartitionByRange(6, "event_time", "partition", "offset")
         .sortWithinPartitions("event_time", "partition", "offset")
         .select(*[f.name for f in MESSAGE_SCHEMA.fields])
         .write.parquet(f"{folder}/topic")
@@ -278,8 +309,6 @@ def test_captured_topic_files_hold_at_most_5000_messages(spark):
 
 
 def test_fan_out_sinks_equal_their_batch_definitions(spark):
-    from basketflow.streaming.state import read_state
-
     path = data_dir("sf0.001")
     model, _ = training.fit_purchase_model(training._events(spark, path), mdl.TreeParams(rounds=5))
     folder = _local(run_folder(spark, "test_fan_out"))
@@ -304,12 +333,11 @@ def test_fan_out_sinks_equal_their_batch_definitions(spark):
 
 
 def test_session_state_compacts_and_restricts(spark):
-    from basketflow.streaming.state import latest_snapshot, read_state
-
     path = data_dir("sf0.001")
     folder = _local(run_folder(spark, "test_session_state"))
     state = f"{folder}/state"
-    events = jobs.enriched_stream(spark, streams.captured_topic(spark, path))
+    topic = capture_topic(wire_messages(spark, path), f"{folder}/topic", messages_per_file=100)
+    events = jobs.enriched_stream(spark, TopicSource(topic))
     sink = jobs.fan_out([jobs.scoring_state_sink(state, compact_every=2)])
     jobs.run_until_done(jobs.start(events, sink, jobs.StreamSettings(f"{folder}/ck")))
     assert latest_snapshot(spark, f"{state}/sessions") is not None
