@@ -26,7 +26,8 @@ from basketflow.sources.tables import read_table
 TRAINING_PAGES, SAMPLE_PAGES = 400, 50
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base col embed hr img input link meta source track".split())
-SILENT = set("script style noscript template head title textarea select option button svg iframe object".split())
+#: Elements without main text. One that is never closed hides nothing but code.
+SILENT = set("script style noscript template title textarea select option button svg iframe object".split())
 OPENS_PARAGRAPH_END = {"li": "li", "dt": "dt", "dd": "dd", "tr": "tr", "td": "td", "th": "th"}
 #: Words in tags, classes and ids that speak against and for main text.
 AGAINST = re.compile(
@@ -51,7 +52,9 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("", 0)
-        self.open, self.run, self.links, self.run_links, self.silent = [("", self.root)], [], 0, 0, []
+        self.open, self.run, self.links, self.run_links = [("", self.root)], [], 0, 0
+        # What stands in a silent element waits for its end tag: the open elements and all steps since.
+        self.inside, self.held = [], []
 
     def end_run(self):
         text = " ".join("".join(self.run).split())
@@ -61,15 +64,19 @@ class _Tree(HTMLParser):
         self.run, self.run_links = [], 0
 
     def handle_starttag(self, tag, attrs):
-        if self.silent:
-            self.silent += [tag] * (tag == self.silent[0])
-        elif tag in SILENT:
-            self.silent = [tag]
-        elif tag == "br":
+        if self.inside or tag in SILENT:
+            if tag not in VOID:
+                self.inside.append((tag, len(self.held)))
+            self.held.append((self.open_element, tag, attrs))
+        else:
+            self.open_element(tag, attrs)
+
+    def open_element(self, tag, attrs):
+        if tag == "br":
             self.run.append(" ")
         elif tag in INLINE:
             self.links += tag == "a"
-        elif tag not in VOID:
+        elif tag not in VOID and tag not in SILENT and tag != "head":
             self.end_run()
             self.close_to(OPENS_PARAGRAPH_END.get(tag, "p"), within=tag in OPENS_PARAGRAPH_END)
             words = " ".join([tag, *(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))]).lower()
@@ -91,9 +98,31 @@ class _Tree(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if self.silent:
-            self.silent = self.silent[1:] if tag == self.silent[0] else self.silent
-        elif tag in INLINE:
+        if self.inside:
+            at = next((i for i in range(len(self.inside) - 1, -1, -1) if self.inside[i][0] == tag), None)
+            if at is not None:
+                start = self.inside[at][1]
+                del self.inside[at:]
+                if tag in SILENT:
+                    del self.held[start:]
+                else:
+                    self.held.append((self.close_element, tag))
+                return
+            if all(tag != name for name, _ in self.open):
+                return
+            self.release()
+        self.close_element(tag)
+
+    def release(self):
+        """Takes up what waits in silent elements that end without an end tag, but for code."""
+        if self.inside and self.inside[-1][0] in self.CDATA_CONTENT_ELEMENTS:
+            del self.held[self.inside[-1][1] :]
+        held, self.inside, self.held = self.held, [], []
+        for step, *args in held:
+            step(*args)
+
+    def close_element(self, tag):
+        if tag in INLINE:
             self.links -= tag == "a" and self.links > 0
         else:
             self.end_run()
@@ -102,9 +131,14 @@ class _Tree(HTMLParser):
                 del self.open[at:]
 
     def handle_data(self, data):
-        if not self.silent:
-            self.run.append(data)
-            self.run_links += len(data) if self.links else 0
+        if self.inside:
+            self.held.append((self.add_text, data))
+        else:
+            self.add_text(data)
+
+    def add_text(self, data):
+        self.run.append(data)
+        self.run_links += len(data) if self.links else 0
 
 
 def parse(html: str | None) -> list[tuple[Node, int, list[float]]]:
@@ -112,6 +146,7 @@ def parse(html: str | None) -> list[tuple[Node, int, list[float]]]:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    tree.release()
     tree.end_run()
     nodes, parents, places, stack = [], [], [], [(tree.root, -1, 0, 1)]
     while stack:
