@@ -365,6 +365,15 @@ def test_watermarked_totals_never_exceed_full_totals(spark):
     assert got.count() > 0
 
 
+def test_fan_out_scores_carts_without_an_earlier_model(spark, monkeypatch):
+    path = data_dir("sf0.001")
+    quick = lambda spark, path: training.fit_purchase_model(training._events(spark, path), mdl.TreeParams(rounds=2))[0]
+    monkeypatch.setattr(training, "load_or_train", quick)
+    rows = {r["sink"]: r["rows"] for r in streams.stream_fan_out(spark, path).collect()}
+    carts = message_events(wire_messages(spark, path)).filter(F.col("event_type") == "cart")
+    assert rows["prediction_log"] == carts.count() > 0
+
+
 def test_fan_out_runs_on_a_processing_time_trigger(spark):
     path = data_dir("sf0.001")
     folder = _local(run_folder(spark, "test_trigger"))
