@@ -59,3 +59,17 @@ def test_trees_add_numbers_in_other_notations_only(documents):
     found = find_personal_data(docs, *train_judge(docs)).filter("doc_id >= 600")
     assert {r["doc_id"]: [s["kind"] for s in r["added_spans"]] for r in found.collect()} == {600: ["phone"], 601: []}
     assert train_judge(documents([]))[1] == 2.0
+
+
+def test_many_national_numbers_and_unusual_addresses_are_found(documents):
+    """The numbers and addresses are made up for the test."""
+    rng = random.Random(8)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    texts = [f"call +1 ({digits(3)}) {digits(3)}-{digits(4)} now" for _ in range(200)]
+    texts += [f"write to {rng.choice('abc')}{digits(2)}@mail{digits(1)}.example.com now" for _ in range(200)]
+    numbers = [f"({digits(3)}) {digits(3)}-{digits(4)}" for _ in range(400)] + [f"555-{digits(4)}" for _ in range(100)]
+    others = ["jo@m\u00fcller.example", "jo@localhost", "jo at example dot com", "jo(at)example.com"]
+    wanted = numbers + others
+    docs = documents(texts + [f"call {x} now" for x in numbers] + [f"write to {x} now" for x in others] + ["call +1 (826) 555-4081 70.202.130.140 now", "on 2024-11-12 we", "order 5550199 sent"])
+    found = find_personal_data(docs, *train_judge(docs)).filter("doc_id >= 400").orderBy("doc_id").collect()
+    assert [[s["value"] for s in r["added_spans"]] for r in found] == [[x] for x in wanted] + [["+1 (826) 555-4081"], [], []]
