@@ -6,8 +6,9 @@ from basketflow.functions.columns import (
     clean_price,
     event_date,
     is_event,
-    money,
+    money_parts,
     money_sum,
+    money_total,
     parse_event_time,
     parse_price,
     parse_whole_number,

@@ -41,23 +41,26 @@ def clean_price(price: str | Column) -> Column:
     return F.nanvl(_col(price), F.lit(None).cast("double"))
 
 
-def money(price: str | Column) -> Column:
-    """A price as an exact two-place decimal, so sums do not depend on row order.
+def money_parts(price: str | Column) -> tuple[Column, Column]:
+    """A price as an exact two-place decimal, and as a double if it has more than 16 digits
+    before the point. One of them is NULL, both are for a price that is NULL or NaN."""
+    value = clean_price(price)
+    exact = value.try_cast("decimal(18,2)")
+    return exact, F.when(exact.isNull(), value)
+
+
+def money_total(exact: str | Column, rest: str | Column) -> Column:
+    """The sum of prices in two parts as a double; NULL if there is none.
 
-    Only numbers of more than 28 digits do not fit and give NULL.
+    The decimals are summed exactly, so their total does not depend on row order.
     """
-    return clean_price(price).try_cast("decimal(30,2)")
+    total, more = F.sum(exact).cast("double"), F.sum(rest)
+    return F.coalesce(total + more, total, more)
 
 
 def money_sum(price: str | Column) -> Column:
-    """The sum of all prices as a double; NULL if there is none.
-
-    Prices of up to 16 digits are summed exactly and fast, any others as doubles.
-    """
-    value = clean_price(price)
-    exact = value.try_cast("decimal(18,2)")
-    total, rest = F.sum(exact).cast("double"), F.sum(F.when(exact.isNull(), value))
-    return F.coalesce(total + rest, total, rest)
+    """The sum of all prices as a double; NULL if there is none."""
+    return money_total(*money_parts(price))
 
 
 def is_event(event_type: str | Column, name: str) -> Column:

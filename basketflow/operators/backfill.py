@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from basketflow.functions import clean_price, unit_hash
 
-# Date the export's calendar is aligned to.
-EXPORT_ANCHOR = dt.date(2019, 11, 30)
+# Date that the replay counts whole weeks from. It fixes how far replayed events move.
+REPLAY_ANCHOR = dt.date(2019, 11, 30)
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, keys: list[str]) -> D
     return df.filter(unit_hash(seed, *keys) < F.lit(fraction))
 
 
-def week_shift_days(as_of: dt.date, anchor: dt.date = EXPORT_ANCHOR, offset_days: int = 0) -> int:
+def week_shift_days(as_of: dt.date, anchor: dt.date = REPLAY_ANCHOR, offset_days: int = 0) -> int:
     """Whole weeks from ``anchor`` to ``as_of`` in days, plus ``offset_days``."""
     return ((as_of - anchor).days // 7) * 7 + offset_days
 

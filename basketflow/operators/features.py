@@ -225,37 +225,32 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
     )
 
 
-def online_features(
-    carts: DataFrame,
-    activity_before: DataFrame,
-    popularity: DataFrame,
-    means: DataFrame,
-    weekend_days: Iterable[int] = DEFAULT_WEEKEND,
+def scoring_features(
+    carts: DataFrame, means: DataFrame, weekend_days: Iterable[int] = DEFAULT_WEEKEND
 ) -> DataFrame:
     """Scoring features of cart messages, defined as in training.
 
-    ``activity_before`` is keyed by (user_session, event_time), ``popularity`` by
-    (category_code, day) and ``means`` by category_code; missing matches count as 0.
+    ``carts`` bring ``user_activity_count`` (earlier events of the session) and
+    ``popularity`` (events of the category on earlier days); NULL counts as 0. ``means`` are
+    the category means for ``price_ratio``.
     """
-    joined = (
-        carts.withColumn("_day", F.to_date("event_time"))
-        .join(activity_before, ["user_session", "event_time"], "left")
-        .join(popularity.select("category_code", F.col("day").alias("_day"), "popularity"),
-              ["category_code", "_day"], "left")
-        .join(means, "category_code", "left")
-    )
-    ratio = F.try_divide(F.col("price"), F.col("category_mean"))
-    return calendar_features(joined, weekend_days).select(
-        "*",
-        F.coalesce("user_activity_count", F.lit(0)).cast("bigint").alias("_activity"),
-        F.coalesce("popularity", F.lit(0)).cast("bigint").alias("category_popularity"),
-        F.when(F.col("category_mean") != 0, ratio).alias("price_ratio"),
-    ).drop("user_activity_count").withColumnRenamed("_activity", "user_activity_count")
+    counted = carts.withColumns({
+        "user_activity_count": F.coalesce("user_activity_count", F.lit(0)).cast("bigint"),
+        "category_popularity": F.coalesce("popularity", F.lit(0)).cast("bigint"),
+        "category_level1": category_level("category_code", 1),
+        "category_level2": category_level("category_code", 2),
+    }).drop("popularity")
+    return calendar_features(with_price_ratio(counted, means), weekend_days)
 
 
 def online_features_over(events: DataFrame, means: DataFrame) -> DataFrame:
-    """Online features of every cart among typed ``events``, counting all of them."""
+    """Scoring features of every cart among typed ``events``, counting all of them."""
     activity = count_strictly_before(events, "user_session", "event_time", "user_activity_count")
     popularity = popularity_from_daily(daily_category_counts(events))
-    cart_rows = events.filter(F.col("event_type") == "cart")
-    return online_features(cart_rows, activity, popularity, means)
+    counted = (
+        carts(events)
+        .withColumn("_day", F.to_date("event_time"))
+        .join(activity, ["user_session", "event_time"], "left")
+        .join(popularity.select("category_code", F.col("day").alias("_day"), "popularity"), ["category_code", "_day"], "left")
+    )
+    return scoring_features(counted, means)

@@ -19,8 +19,9 @@ from basketflow.functions import (
     category_level,
     clean_price,
     is_event,
-    money,
+    money_parts,
     money_sum,
+    money_total,
     price_tier,
     weekday,
 )
@@ -261,14 +262,18 @@ def customer_features(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     number of day rows gives the distinct active days, and seven weekday counters give
     the busiest weekday (the lowest number on ties) without per-group sets or maps.
     """
+    exact, rest = money_parts("price")
+    bought = is_event("event_type", "purchase")
     per_day = events.groupBy("user_id", "user_session", F.to_date("event_time").alias("_day")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(is_event("event_type", "view")).alias("_views"),
         F.count_if(is_event("event_type", "cart")).alias("_carts"),
         F.count_if(is_event("event_type", "purchase")).alias("_purchases"),
-        F.sum(money("price")).alias("_price_sum"),
+        F.sum(exact).alias("_exact"),
+        F.sum(rest).alias("_rest"),
         F.count(clean_price("price")).alias("_prices"),
-        F.sum(F.when(is_event("event_type", "purchase"), money("price"))).alias("_spent"),
+        F.sum(F.when(bought, exact)).alias("_spent_exact"),
+        F.sum(F.when(bought, rest)).alias("_spent_rest"),
         F.first(weekday("event_time"), ignorenulls=True).alias("_weekday"),
     )
     weekdays = range(1, 8)
@@ -277,9 +282,9 @@ def customer_features(events: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.sum("_views").alias("_views"),
         F.sum("_carts").alias("_carts"),
         F.sum("_purchases").alias("_purchases"),
-        F.sum("_price_sum").alias("_price_sum"),
+        money_total("_exact", "_rest").alias("_price_sum"),
         F.sum("_prices").alias("_prices"),
-        F.sum("_spent").alias("_spent"),
+        money_total("_spent_exact", "_spent_rest").alias("_spent"),
         F.count("_day").alias("_days"),
         *[F.sum(F.when(F.col("_weekday") == d, F.col("_n")).otherwise(0)).alias(f"_wd{d}") for d in weekdays],
     )
@@ -291,8 +296,8 @@ def customer_features(events: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.col("_views").cast("int").alias("view_count"),
         F.col("_carts").cast("int").alias("cart_count"),
         F.col("_purchases").cast("int").alias("purchase_count"),
-        (F.col("_price_sum").cast("double") / F.col("_prices")).alias("avg_price"),
-        F.coalesce(F.col("_spent").cast("double"), F.lit(0.0)).alias("total_spent"),
+        (F.col("_price_sum") / F.col("_prices")).alias("avg_price"),
+        F.coalesce("_spent", F.lit(0.0)).alias("total_spent"),
         F.col("_days").cast("int").alias("active_days"),
         F.when(F.col("_days") > 0, F.array_position(by_weekday, F.array_max(by_weekday)))
         .cast("int")

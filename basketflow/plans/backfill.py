@@ -16,6 +16,7 @@ from basketflow.sources.tables import shop_events
 from basketflow.sources.topic import TopicSource, publish
 
 REPLAY_AS_OF = dt.date(2024, 12, 1)
+EXPORT_END = dt.date(2023, 11, 30)
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
 
@@ -40,8 +41,9 @@ def export_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_time_rebase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each export event moved forward by whole weeks to the replay date."""
-    days = backfill.week_shift_days(REPLAY_AS_OF)
+    """Each export event moved forward by whole weeks, so that the export's last day lands
+    within a week before the replay date."""
+    days = backfill.week_shift_days(REPLAY_AS_OF, EXPORT_END)
     return _events(spark, data_dir).select(
         "source_file", "line_no", backfill.shift_time("event_time", days).alias("new_event_time")
     )
@@ -144,7 +146,7 @@ WHERE line_no - 1 >= s.start_row AND line_no - 1 < s.start_row + s.row_count
 
 EXPORT_TIME_REBASE_SQL = """
 SELECT source_file, line_no,
-       date_trunc('second', timezone('UTC', event_time) + INTERVAL 1827 DAY) AS new_event_time
+       date_trunc('second', timezone('UTC', event_time) + INTERVAL 364 DAY) AS new_event_time
 FROM shop_events
 """
 

@@ -6,21 +6,25 @@ import datetime as dt
 import json
 import os
 import shutil
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketflow.operators import model as mdl
+from basketflow.operators.abandoned import abandoned_carts, session_carts
+from basketflow.operators.features import online_features_over
 from basketflow.operators.predictions import latest_per_session
 from basketflow.operators.reports import activity_counters, sales_per_minute, user_cart_counts
 from basketflow.plans import messages, streams, training
+from basketflow.schema import MESSAGE_SCHEMA
 from basketflow.session import run_folder
 from basketflow.sources import fact
 from basketflow.sources.messages import message_events
 from basketflow.sources.tables import wire_messages
-from basketflow.sources.topic import TopicSource, capture_topic
+from basketflow.sources.topic import TopicSource, capture_topic, order_topic_files
 from basketflow.streaming import jobs
-from basketflow.streaming.state import latest_snapshot, maybe_compact, read_parts, read_state, spans_after, write_part
+from basketflow.streaming.tables import StreamFolder, current_rows, keep_current
 from tests.conftest import data_dir, frames_equal, spark_rows
 
 
@@ -28,6 +32,30 @@ def _same(a, b):
     frames_equal(spark_rows(a), spark_rows(b.select(*a.columns)))
 
 
+def _local(path: str) -> str:
+    return path.removeprefix("file:")
+
+
+def _topic_events(spark, folder):
+    return message_events(wire_messages(spark, data_dir(folder)))
+
+
+def _forget_commit(checkpoint: str, batch: int) -> None:
+    """Remove a batch's commit marker so the batch runs again on restart."""
+    for name in (str(batch), f".{batch}.crc"):
+        p = f"{checkpoint}/commits/{name}"
+        if os.path.exists(p):
+            os.remove(p)
+
+
+def _commits(checkpoint: str) -> list[int]:
+    return sorted(int(c) for c in os.listdir(f"{checkpoint}/commits") if c.isdigit())
+
+
+def _quick_model(spark, folder, rounds=3):
+    return training.fit_purchase_model(training._events(spark, data_dir(folder)), mdl.TreeParams(rounds=rounds))[0]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_stream_enrich_equals_batch(spark, folder):
     path = data_dir(folder)
@@ -35,8 +63,7 @@ def test_stream_enrich_equals_batch(spark, folder):
 
 
 def test_stream_counters_equal_batch(spark):
-    path = data_dir("sf0.001")
-    events = message_events(wire_messages(spark, path))
+    path, events = data_dir("odd"), _topic_events(spark, "odd")
     _same(streams.stream_cart_counts(spark, path), user_cart_counts(events))
     _same(streams.stream_activity_counters(spark, path), activity_counters(events))
 
@@ -46,10 +73,6 @@ def test_stream_sales_equal_batch_upsert(spark):
     _same(streams.stream_sales_per_minute(spark, path), messages.sales_minute_upsert(spark, path))
 
 
-def _local(path: str) -> str:
-    return path.removeprefix("file:")
-
-
 def test_ingest_survives_restart_and_replay(spark):
     path = data_dir("sf0.001")
     folder = _local(run_folder(spark, "test_restart"))
@@ -66,7 +89,7 @@ def test_ingest_survives_restart_and_replay(spark):
 
     def run():
         events = jobs.enriched_stream(spark, TopicSource(live))
-        jobs.run_until_done(jobs.start(events, jobs.fan_out([jobs.fact_sink(root)]), settings))
+        jobs.run_until_done(jobs.start(events, jobs.fact_sink(root), settings))
 
     run()
     first = fact.read_fact(spark, root, "stream").count()
@@ -74,8 +97,7 @@ def test_ingest_survives_restart_and_replay(spark):
         shutil.copy2(f"{topic}/{f}", live)
     run()
     # Forget the last commit: the batch runs again on restart and must replace itself.
-    commits = sorted(int(c) for c in os.listdir(f"{folder}/checkpoint/commits") if c.isdigit())
-    _forget_commit(f"{folder}/checkpoint", commits[-1])
+    _forget_commit(f"{folder}/checkpoint", _commits(f"{folder}/checkpoint")[-1])
     run()
     got = fact.read_fact(spark, root, "stream")
     want = message_events(wire_messages(spark, path))
@@ -84,218 +106,169 @@ def test_ingest_survives_restart_and_replay(spark):
     assert got.select("partition", "offset").distinct().count() == want.count()
 
 
-def _forget_commit(checkpoint: str, batch: int) -> None:
-    """Remove a batch's commit marker so the batch runs again on restart."""
-    for name in (str(batch), f".{batch}.crc"):
-        p = f"{checkpoint}/commits/{name}"
-        if os.path.exists(p):
-            os.remove(p)
-
-
-def _purchase(t: str, price: float, offset: int) -> tuple:
-    value = json.dumps({"event_time": f"2024-01-04 {t}", "event_type": "purchase", "price": price,
-                        "event_id": f"p{offset}", "user_session": "s", "user_id": 1})
-    return (None, bytearray(value.encode()), "shop-activity", 0, offset,
-            dt.datetime(2024, 1, 4, 12, 0, offset), 0)
+def _message(offset: int, at: str, kind: str, **fields) -> tuple:
+    """A made-up message of 4 January 2024, in the columns of a topic."""
+    value = {"event_time": f"2024-01-04 {at}", "event_type": kind, "event_id": f"e{offset}", "user_session": "s", "user_id": 1, **fields}
+    return (None, bytearray(json.dumps(value).encode()), "shop-activity", 0, offset, dt.datetime(2024, 1, 4, 12, 0, offset), 0)
 
 
-def _batch_topic(spark, folder):
-    """Four batch files of purchases on one day; the last one arrives late (made-up data)."""
-    batches = [[("10:00:10", 10.0)], [("10:00:50", 5.0), ("10:30:00", 1.0)], [("10:31:00", 2.0)],
-               [("10:00:20", 7.0)]]
-    from basketflow.schema import MESSAGE_SCHEMA
-
-    offset = 0
-    for i, rows in enumerate(batches):
-        data = []
-        for t, p in rows:
-            data.append(_purchase(t, p, offset))
-            offset += 1
-        spark.createDataFrame(data, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/b{i}")
+def _write_topic(spark, folder: str, batches: list[list[tuple]], first: int = 0) -> None:
+    """One topic file, and so one micro-batch, for each list of messages."""
+    os.makedirs(f"{folder}/topic", exist_ok=True)
+    for i, rows in enumerate(batches, first):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/b{i}")
         f = [x for x in os.listdir(f"{folder}/b{i}") if x.endswith(".parquet")][0]
         os.rename(f"{folder}/b{i}/{f}", f"{folder}/topic/batch-{i}.parquet")
         os.utime(f"{folder}/topic/batch-{i}.parquet", (1_000_000 + i, 1_000_000 + i))
 
 
-def test_partial_sums_keep_late_purchases_and_replays(spark):
+def _late_purchases():
+    """Four batches of purchases; the last one arrives late, one price has 31 digits."""
+    batches = [[("10:00:10", 10.0)], [("10:00:50", 5.0), ("10:30:00", 1e30)], [("10:31:00", 2.0)], [("10:00:20", 7.0)]]
+    offsets = iter(range(99))
+    return [[_message(next(offsets), at, "purchase", price=price) for at, price in rows] for rows in batches]
+
+
+def _by_minute(rows) -> dict:
+    return {r.minute.strftime("%H:%M"): r.total_sales for r in rows.collect()}
+
+
+def test_totals_keep_late_purchases_restarts_and_replays(spark):
     folder = _local(run_folder(spark, "test_late"))
-    os.makedirs(f"{folder}/topic")
-    _batch_topic(spark, folder)
-    parts = f"{folder}/parts"
-    settings = jobs.StreamSettings(checkpoint=f"{folder}/checkpoint")
+    kept, batches = StreamFolder(f"{folder}/sales"), _late_purchases()
+    events = lambda: jobs.enriched_stream(spark, TopicSource(f"{folder}/topic"))
 
     def run():
-        events = jobs.enriched_stream(spark, TopicSource(f"{folder}/topic"))
-        jobs.run_until_done(jobs.start(events, jobs.fan_out([jobs.minute_sales_sink(parts)]), settings))
+        jobs.run_until_done(jobs.start_total("minute_sales", events(), kept))
+        return _by_minute(jobs.read_total("minute_sales", events(), kept))
 
-    run()
-    assert len([c for c in os.listdir(f"{folder}/checkpoint/commits") if c.isdigit()]) == 4
-    totals = {r.minute.strftime("%H:%M"): r.total_sales for r in streams.minute_totals(spark, parts).collect()}
-    assert totals["10:00"] == pytest.approx(22.0)
-    for b in (1, 2, 3):
-        _forget_commit(f"{folder}/checkpoint", b)
-    run()
-    totals = {r.minute.strftime("%H:%M"): r.total_sales for r in streams.minute_totals(spark, parts).collect()}
-    assert totals == pytest.approx({"10:00": 22.0, "10:30": 1.0, "10:31": 2.0})
+    _write_topic(spark, folder, batches[:2])
+    assert run() == {"10:00": 15.0, "10:30": 1e30}
+    _write_topic(spark, folder, batches[2:], first=2)
+    want = {"10:00": 22.0, "10:30": 1e30, "10:31": 2.0}
+    assert run() == want and len(_commits(kept.checkpoint)) == 4
+    _forget_commit(kept.checkpoint, 3)
+    assert run() == want
 
 
 def test_watermark_drops_the_late_purchase(spark):
     folder = _local(run_folder(spark, "test_watermark"))
-    os.makedirs(f"{folder}/topic")
-    _batch_topic(spark, folder)
-    events = jobs.enriched_stream(spark, TopicSource(f"{folder}/topic"))
-    windows = (
-        events.withWatermark("event_time", "5 minutes")
-        .groupBy(F.window("event_time", "1 minute"))
-        .agg(F.sum(F.col("price").cast("decimal(18,2)")).alias("total_sales"))
-        .select(F.col("window.start").alias("minute"), "total_sales")
-    )
-    parts = f"{folder}/parts"
-    q = (windows.writeStream.outputMode("update")
-         .foreachBatch(lambda b, i: jobs.write_part(b, parts, i))
-         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
-    jobs.run_until_done(q)
-    latest = read_parts(spark, parts, jobs.SALES_PART).groupBy("minute").agg(
-        F.max_by("total_sales", "batch_id").cast("double").alias("t"))
-    got = {r.minute.strftime("%H:%M"): r.t for r in latest.collect()}
-    assert got["10:00"] == pytest.approx(15.0)
-
-
-def test_stream_scores_every_cart(spark, tmp_path):
-    path = data_dir("sf0.001")
-    model, _ = training.fit_purchase_model(training._events(spark, path), mdl.TreeParams(rounds=5))
-    folder = _local(run_folder(spark, "test_scoring"))
-    state, log_root = f"{folder}/state", f"{folder}/log"
-    means = streams.training_category_means(spark, path)
-    sinks = [jobs.scoring_sink(model, means, state, log_root), jobs.scoring_state_sink(state)]
-    events = jobs.enriched_stream(spark, streams.captured_topic(spark, path))
-    jobs.run_until_done(jobs.start(events, jobs.fan_out(sinks), jobs.StreamSettings(f"{folder}/ck")))
-    scored = spark.read.parquet(log_root)
-    carts = message_events(wire_messages(spark, path)).filter(F.col("event_type") == "cart")
-    assert scored.count() == carts.count()
-    assert scored.select("partition", "offset").distinct().count() == carts.count()
-    bad = scored.filter((F.col("probability") < 0) | (F.col("probability") > 1)
-                        | (F.col("prediction") != (F.col("probability") >= 0.4).cast("int")))
-    assert bad.count() == 0
-    latest = jobs.stored_predictions(spark, state)
-    assert latest.count() == carts.filter(F.col("user_session").isNotNull()).select("user_session").distinct().count()
-
-
-def test_latest_predictions_survive_restart_and_folding(spark):
-    """The kept predictions equal those of the whole log, also after a batch ran twice."""
-    path = data_dir("sf0.001")
-    model, _ = training.fit_purchase_model(training._events(spark, path), mdl.TreeParams(rounds=2))
-    folder = _local(run_folder(spark, "test_latest"))
-    state, log_root = f"{folder}/state", f"{folder}/log"
-    means = streams.training_category_means(spark, path)
-    sinks = [jobs.scoring_sink(model, means, state, log_root, compact_every=2), jobs.scoring_state_sink(state)]
-    topic = capture_topic(wire_messages(spark, path), f"{folder}/topic", messages_per_file=200)
+    _write_topic(spark, folder, _late_purchases())
+    kept = StreamFolder(f"{folder}/sales")
+    totals = streams.watermarked_sales(jobs.enriched_stream(spark, TopicSource(f"{folder}/topic")))
+    jobs.run_until_done(keep_current(totals, kept))
+    assert _by_minute(current_rows(spark, totals, kept, ["minute"])) == {"10:00": 15.0, "10:30": 1e30, "10:31": 2.0}
 
-    def run():
-        events = jobs.enriched_stream(spark, TopicSource(topic))
-        jobs.run_until_done(jobs.start(events, jobs.fan_out(sinks), jobs.StreamSettings(f"{folder}/ck")))
-
-    run()
-    commits = sorted(int(c) for c in os.listdir(f"{folder}/ck/commits") if c.isdigit())
-    assert len(commits) > 2
-    _forget_commit(f"{folder}/ck", commits[-1])
-    run()
-    _same(jobs.stored_predictions(spark, state), latest_per_session(spark.read.parquet(log_root)))
 
+def test_watermarked_totals_never_exceed_full_totals(spark):
+    got = streams.stream_watermarked_sales(spark, data_dir("sf0.001"))
+    full = sales_per_minute(_topic_events(spark, "sf0.001")).withColumnRenamed("total_sales", "full")
+    joined = got.join(full, "minute", "left")
+    assert joined.filter(F.col("full").isNull() & F.col("total_sales").isNotNull()).count() == 0
+    assert joined.filter(F.col("total_sales") > F.col("full") + 1e-9).count() == 0
+    assert got.count() > 0
 
-def test_readers_open_only_spans_after_the_snapshot(spark):
-    folder = f"{run_folder(spark, 'test_spans')}/carts"
-    part = spark.createDataFrame([(1, 1)], jobs.CART_PART)
-    for batch in (0, 99, 100, 199, 200, 250, 299):
-        write_part(part, folder, batch)
-        maybe_compact(spark, folder, jobs.CART_PART, ["user_id"], "cart_count", batch)
-    assert spans_after(spark, folder, latest_snapshot(spark, folder)) == [f"{folder}/span=2"]
-    assert read_state(spark, folder, jobs.CART_PART, ["user_id"], "cart_count").first().cart_count == 7
-    assert read_state(spark, folder, jobs.CART_PART, ["user_id"], "cart_count", before=200).first().cart_count == 4
 
+def _plain_abandoned(rows) -> set:
+    """Abandoned sessions by a loop over all events."""
+    sessions, newest = defaultdict(list), max(r.event_time for r in rows if r.event_time)
+    for r in rows:
+        sessions[r.user_session].append(r)
+    out = set()
+    for name, events in sessions.items():
+        carts = [r for r in events if r.event_type == "cart" and r.event_time]
+        if name is None or not carts or any(r.event_type == "purchase" for r in events):
+            continue
+        last = max(carts, key=lambda r: (r.event_time, r.partition, r.offset))
+        if last.event_time <= newest - dt.timedelta(minutes=30):
+            products = {r.product_id for r in carts} - {None}
+            out.add((name, last.partition, last.offset, last.event_time, last.user_id, last.product_id, last.price, len(products)))
+    return out
 
-def test_compacted_state_equals_batch(spark):
-    path = data_dir("sf0.001")
-    folder = _local(run_folder(spark, "test_compaction"))
-    parts = f"{folder}/cart_parts"
-    counters = f"{folder}/counter_parts"
-    settings = jobs.StreamSettings(checkpoint=f"{folder}/checkpoint")
-    topic = capture_topic(wire_messages(spark, path), f"{folder}/topic", messages_per_file=100)
-    sinks = [jobs.cart_count_sink(parts, compact_every=2), jobs.activity_counter_sink(counters, compact_every=2)]
 
-    def run():
-        events = jobs.enriched_stream(spark, TopicSource(topic))
-        jobs.run_until_done(jobs.start(events, jobs.fan_out(sinks), settings))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_abandoned_carts_equal_a_plain_loop(spark, folder):
+    events = _topic_events(spark, folder)
+    want = _plain_abandoned(events.collect())
+    assert want
+    got = streams.stream_abandoned_carts(spark, data_dir(folder)).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+    assert set(map(tuple, abandoned_carts(session_carts(events)).collect())) == want
 
-    run()
-    commits = sorted(int(c) for c in os.listdir(f"{folder}/checkpoint/commits") if c.isdigit())
-    assert len(commits) >= 4
-    assert latest_snapshot(spark, parts) is not None
-    _forget_commit(f"{folder}/checkpoint", commits[-1])
-    run()
-    events = message_events(wire_messages(spark, path))
-    _same(read_state(spark, parts, jobs.CART_PART, ["user_id"], "cart_count"), user_cart_counts(events))
-    _same(read_state(spark, counters, jobs.COUNTER_PART, ["kind", "name"], "events"), activity_counters(events))
-    mid = latest_snapshot(spark, parts, before=commits[-1])
-    partial = read_state(spark, parts, jobs.CART_PART, ["user_id"], "cart_count", before=mid + 1)
-    direct = read_parts(spark, parts, jobs.CART_PART, before=mid + 1).groupBy("user_id").agg(
-        F.sum("cart_count").alias("cart_count"))
-    _same(partial, direct)
 
+def test_a_late_purchase_takes_its_session_off_the_list_after_a_restart(spark):
+    folder = _local(run_folder(spark, "test_abandoned"))
+    kept = StreamFolder(f"{folder}/carts")
 
-def test_stream_scores_equal_batch_scores_for_in_order_input(spark):
+    def run():
+        events = jobs.enriched_stream(spark, TopicSource(f"{folder}/topic"))
+        jobs.run_until_done(jobs.start_total("session_carts", events, kept))
+        found = abandoned_carts(jobs.read_total("session_carts", events, kept)).collect()
+        return {r.user_session: (r.offset, r.products) for r in found}
+
+    cart = lambda offset, at, session, product: _message(offset, at, "cart", user_session=session, product_id=product, price=1.0)
+    _write_topic(spark, folder, [
+        [cart(0, "09:00:00", "a", 1), cart(1, "09:00:00", "b", 1), cart(2, "09:50:00", "c", 1)],
+        [cart(3, "08:00:00", "a", 2), cart(4, "09:00:00", "b", 1), _message(5, "10:00:00", "view", user_session=None)],
+    ])
+    assert run() == {"a": (0, 2), "b": (4, 1)}
+    _write_topic(spark, folder, [[_message(6, "08:30:00", "purchase", user_session="a"), _message(7, "10:20:00", "view", user_session="d")]], first=2)
+    assert run() == {"b": (4, 1), "c": (2, 1)}
+    _forget_commit(kept.checkpoint, 2)
+    assert run() == {"b": (4, 1), "c": (2, 1)}
+
+
+def test_scores_survive_a_restart_and_equal_batch_scores_for_in_order_input(spark):
     """Messages replayed in event-time order; equal times may fall into two batches."""
-    from basketflow.operators.features import online_features_over
-    from basketflow.sources.topic import order_topic_files
-    from basketflow.schema import MESSAGE_SCHEMA
-
-    path = data_dir("sf0.001")
-    model, _ = training.fit_purchase_model(training._events(spark, path), mdl.TreeParams(rounds=5))
-    means = streams.training_category_means(spark, path)
+    model = _quick_model(spark, "sf0.001")
     folder = _local(run_folder(spark, "test_in_order"))
-    msgs = wire_messages(spark, path)
-    keyed = message_events(msgs, keep=["partition", "offset"]).select("partition", "offset", "event_time")
+    msgs = wire_messages(spark, data_dir("sf0.001"))
+    keyed = message_events(msgs).select("partition", "offset", "event_time")
     (
         msgs.join(keyed, ["partition", "offset"])
-        .repartitionByRange(6, "event_time", "partition", "offset")
+        .repartitionByRange(4, "event_time", "partition", "offset")
         .sortWithinPartitions("event_time", "partition", "offset")
         .select(*[f.name for f in MESSAGE_SCHEMA.fields])
         .write.parquet(f"{folder}/topic")
     )
     order_topic_files(spark, f"{folder}/topic")
-    state, log_root = f"{folder}/state", f"{folder}/log"
-    sinks = [jobs.scoring_sink(model, means, state, log_root), jobs.scoring_state_sink(state)]
-    events = jobs.enriched_stream(spark, TopicSource(f"{folder}/topic"))
-    jobs.run_until_done(jobs.start(events, jobs.fan_out(sinks), jobs.StreamSettings(f"{folder}/ck")))
-    assert len([c for c in os.listdir(f"{folder}/ck/commits") if c.isdigit()]) > 1
-    streamed = {(r.partition, r.offset): r.probability for r in spark.read.parquet(log_root).collect()}
-    batch_feats = online_features_over(message_events(msgs), means)
-    batch = {(r.partition, r.offset): r.probability
-             for r in model.score(batch_feats, keep=["partition", "offset"]).collect()}
-    assert streamed.keys() == batch.keys()
-    assert all(abs(streamed[k] - batch[k]) <= 1e-12 for k in batch)
-
+    kept = StreamFolder(f"{folder}/scores")
 
-def test_stream_fact_equals_batch_enrichment(spark):
-    path = data_dir("sf0.001")
-    got = streams.stream_ingest_fact(spark, path)
-    want = messages.message_enrich(spark, path).withColumn("event_date", F.to_date("event_time"))
-    _same(got, want)
+    def run():
+        jobs.run_until_done(jobs.start_scoring(model, jobs.enriched_stream(spark, TopicSource(f"{folder}/topic")), kept))
+        log = jobs.prediction_log(spark, kept)
+        _same(jobs.stored_predictions(spark, kept), latest_per_session(log))
+        rows = log.collect()
+        assert len({(r.partition, r.offset) for r in rows}) == len(rows)
+        assert all(0 <= r.probability <= 1 and r.prediction == (r.probability >= 0.4) for r in rows)
+        return {(r.partition, r.offset): r.probability for r in rows}
+
+    streamed = run()
+    assert len(_commits(kept.checkpoint)) > 2
+    batch_rows = model.score(online_features_over(message_events(msgs), model.category_means), keep=["partition", "offset"]).collect()
+    want = {(r.partition, r.offset): r.probability for r in batch_rows}
+    assert streamed == pytest.approx(want, abs=1e-12)
+    _forget_commit(kept.checkpoint, _commits(kept.checkpoint)[-1])
+    assert run() == pytest.approx(want, abs=1e-12)
+
+
+def test_scoring_compares_prices_with_the_means_of_the_model(spark, monkeypatch):
+    """A model whose means are doubled gives other scores in the stream and in the batch job."""
+    path, model = data_dir("sf0.001"), _quick_model(spark, "sf0.001", rounds=10)
+    twice = mdl.PurchaseModel(model.trees, model.encoding, model.category_means.withColumn("category_mean", F.col("category_mean") * 2))
+    for job in (streams.stream_latest_predictions, streams.latest_predictions):
+        found = []
+        for m in (model, twice):
+            monkeypatch.setattr(training, "load_or_train", lambda spark, path, m=m: m)
+            found.append({r.user_session: r.probability for r in job(spark, path).collect()})
+        assert found[0].keys() == found[1].keys() and found[0] != found[1]
 
 
-def test_fact_compaction_keeps_rows_and_reads_later_batches(spark):
+def test_stream_fact_equals_batch_enrichment(spark):
     path = data_dir("sf0.001")
-    got = streams.fact_table_compaction(spark, path)
     want = messages.message_enrich(spark, path).withColumn("event_date", F.to_date("event_time"))
-    _same(got, want)
-    folder = _local(run_folder(spark, "test_compaction_fact"))
-    root = f"{folder}/raw_events"
-    rows = want.select("partition", "offset", "event_id", *fact.FACT_COLUMNS)
-    fact.write_batch(rows.filter("offset % 2 = 0"), root, "stream", 0)
-    assert fact.compact_batches(spark, root, "stream") == 0
-    assert fact.compact_batches(spark, root, "stream") == 0
-    fact.write_batch(rows.filter("offset % 2 = 1"), root, "stream", 1)
-    _same(fact.read_current(spark, root, "stream"), want)
+    _same(streams.stream_ingest_fact(spark, path), want)
+    _same(streams.fact_table_compaction(spark, path), want)
 
 
 def test_captured_topic_files_hold_at_most_5000_messages(spark):
@@ -308,83 +281,29 @@ def test_captured_topic_files_hold_at_most_5000_messages(spark):
     assert max(sizes) <= 5000
 
 
-def test_fan_out_sinks_equal_their_batch_definitions(spark):
-    path = data_dir("sf0.001")
-    model, _ = training.fit_purchase_model(training._events(spark, path), mdl.TreeParams(rounds=5))
-    folder = _local(run_folder(spark, "test_fan_out"))
-    tables = jobs.FanOutTables.under(folder)
-    query = jobs.start_fan_out(
-        spark, streams.captured_topic(spark, path), tables, jobs.StreamSettings(f"{folder}/ck"),
-        model=model, category_means=streams.training_category_means(spark, path), compact_every=3,
-    )
-    jobs.run_until_done(query)
-    events = message_events(wire_messages(spark, path))
-    _same(
-        fact.read_fact(spark, tables.fact, "stream").drop("batch_id"),
-        events.withColumn("event_date", F.to_date("event_time")).select(
-            "partition", "offset", "event_id", *fact.FACT_COLUMNS),
-    )
-    _same(streams.minute_totals(spark, tables.sales), sales_per_minute(events))
-    _same(read_state(spark, tables.carts, jobs.CART_PART, ["user_id"], "cart_count"), user_cart_counts(events))
-    _same(read_state(spark, tables.counters, jobs.COUNTER_PART, ["kind", "name"], "events"),
-          activity_counters(events))
-    carts = events.filter(F.col("event_type") == "cart").count()
-    assert spark.read.parquet(tables.log).count() == carts
-
-
-def test_session_state_compacts_and_restricts(spark):
-    path = data_dir("sf0.001")
-    folder = _local(run_folder(spark, "test_session_state"))
-    state = f"{folder}/state"
-    topic = capture_topic(wire_messages(spark, path), f"{folder}/topic", messages_per_file=100)
-    events = jobs.enriched_stream(spark, TopicSource(topic))
-    sink = jobs.fan_out([jobs.scoring_state_sink(state, compact_every=2)])
-    jobs.run_until_done(jobs.start(events, sink, jobs.StreamSettings(f"{folder}/ck")))
-    assert latest_snapshot(spark, f"{state}/sessions") is not None
-    got = read_state(spark, f"{state}/sessions", jobs.SESSION_STATE, ["user_session"], "events")
-    msgs = message_events(wire_messages(spark, path))
-    want = (
-        msgs.filter(F.col("user_session").isNotNull() & F.col("event_time").isNotNull())
-        .groupBy("user_session")
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
-    _same(got, want)
-    one = want.limit(1).checkpoint()
-    picked = read_state(spark, f"{state}/sessions", jobs.SESSION_STATE, ["user_session"], "events", only=one)
-    _same(picked, one)
-
-
-def test_watermarked_totals_never_exceed_full_totals(spark):
-    path = data_dir("sf0.001")
-    got = streams.stream_watermarked_sales(spark, path)
-    full = sales_per_minute(message_events(wire_messages(spark, path))).withColumnRenamed(
-        "total_sales", "full")
-    joined = got.join(full, "minute", "left")
-    assert joined.filter(F.col("full").isNull() & F.col("total_sales").isNotNull()).count() == 0
-    assert joined.filter(F.col("total_sales") > F.col("full") + 1e-9).count() == 0
-    assert got.count() > 0
-
-
-def test_fan_out_scores_carts_without_an_earlier_model(spark, monkeypatch):
-    path = data_dir("sf0.001")
-    quick = lambda spark, path: training.fit_purchase_model(training._events(spark, path), mdl.TreeParams(rounds=2))[0]
-    monkeypatch.setattr(training, "load_or_train", quick)
+def test_fan_out_feeds_every_output(spark, monkeypatch):
+    path, model = data_dir("sf0.001"), _quick_model(spark, "sf0.001")
+    monkeypatch.setattr(training, "load_or_train", lambda spark, path: model)
     rows = {r["sink"]: r["rows"] for r in streams.stream_fan_out(spark, path).collect()}
-    carts = message_events(wire_messages(spark, path)).filter(F.col("event_type") == "cart")
-    assert rows["prediction_log"] == carts.count() > 0
+    events = _topic_events(spark, "sf0.001")
+    assert rows == {
+        "raw_events": events.count(), "minute_sales": messages.sales_minute_upsert(spark, path).count(),
+        "cart_counts": user_cart_counts(events).count(), "activity_counters": activity_counters(events).count(),
+        "session_carts": session_carts(events).count(), "prediction_log": events.filter("event_type = 'cart'").count(),
+    }
 
 
-def test_fan_out_runs_on_a_processing_time_trigger(spark):
+def test_fan_out_runs_on_a_processing_time_trigger_without_a_model(spark):
     path = data_dir("sf0.001")
     folder = _local(run_folder(spark, "test_trigger"))
-    tables = jobs.FanOutTables.under(folder)
-    settings = jobs.StreamSettings(checkpoint=f"{folder}/ck", trigger="1 second", query_name="fan_out_test")
-    query = jobs.start_fan_out(spark, streams.captured_topic(spark, path), tables, settings)
+    queries = jobs.start_fan_out(spark, streams.captured_topic(spark, path), folder, trigger="1 second")
     try:
-        query.processAllAvailable()
+        for query in queries.values():
+            query.processAllAvailable()
     finally:
-        query.stop()
-    assert query.exception() is None
-    got = fact.read_fact(spark, tables.fact, "stream").count()
-    assert got == wire_messages(spark, path).count()
-    assert not os.path.exists(tables.log)
+        for query in queries.values():
+            query.stop()
+    assert "predictions" not in queries and all(q.exception() is None for q in queries.values())
+    events = _topic_events(spark, "sf0.001")
+    assert fact.read_fact(spark, f"{folder}/raw_events/rows", "stream").count() == events.count()
+    _same(jobs.read_total("cart_counts", jobs.enriched_stream(spark, streams.captured_topic(spark, path)), StreamFolder(f"{folder}/cart_counts")), user_cart_counts(events))
