@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.operators import predictions
+from basketflow.operators import predictions, trust
 from basketflow.operators.reports import carts
 from basketflow.operators.sales import minute_updates, upsert_minutes
-from basketflow.session import run_folder, use_utc
+from basketflow.schema import EVENT_COLUMNS
+from basketflow.session import reliable_checkpoint, run_folder, use_utc
+from basketflow.sources.fact import laid_out
 from basketflow.sources.messages import decode_messages, message_events
 from basketflow.sources.sinks import read_back, write_snapshot
 from basketflow.sources.tables import minute_sales, prediction_log, wire_messages
@@ -26,6 +28,37 @@ def message_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_events(wire_messages(spark, data_dir))
 
 
+def build_trusted_events(messages: DataFrame, folder: str) -> None:
+    """Write three tables under ``folder`` from a topic's messages.
+
+    ``trusted_events`` has every usable event once, by event date; ``quarantine`` the position,
+    raw value and reason of unusable messages; ``report`` how many messages were kept, dropped
+    as copies and set aside.
+    """
+    screened = reliable_checkpoint(trust.screened_messages(messages))
+    events = trust.first_messages(screened).withColumn("event_date", F.to_date("event_time"))
+    laid_out(events).write.partitionBy("event_date").parquet(f"{folder}/trusted_events")
+    screened.filter("reason IS NOT NULL").select("partition", "offset", "timestamp", "value", "reason").write.parquet(f"{folder}/quarantine")
+    kept = F.lit(messages.sparkSession.read.parquet(f"{folder}/trusted_events").count())
+    screened.agg(F.count(F.lit(1)).alias("messages"), kept.alias("kept"), F.count("reason").alias("set_aside")).select(
+        "messages", "kept", (F.col("messages") - F.col("set_aside") - F.col("kept")).alias("copies"), "set_aside"
+    ).write.parquet(f"{folder}/report")
+
+
+def trusted_events_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trusted event table: every event of the topic once, unusable messages set aside."""
+    use_utc(spark)
+    folder = run_folder(spark, "trusted_events")
+    build_trusted_events(wire_messages(spark, data_dir), folder)
+    return read_back(spark, f"{folder}/trusted_events").select("event_id", "partition", "offset", *EVENT_COLUMNS)
+
+
+def topic_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's health per day: messages, broken, undated, sent again, late, and their delay."""
+    use_utc(spark)
+    return trust.topic_quality(wire_messages(spark, data_dir))
+
+
 def select_cart_candidates(events: DataFrame, limit: int | None = None) -> DataFrame:
     """Carts to score: all of them, or the ``limit`` oldest (NULL times last), ties by
     partition and offset."""

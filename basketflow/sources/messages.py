@@ -24,9 +24,11 @@ from basketflow.schema import WIRE_FIELDS, WIRE_SCHEMA
 ID_COLUMNS = ["partition", "offset"]
 
 
-def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: list[str] | None = None, readable: str | None = None) -> DataFrame:
     """The nine wire fields of each message value as text.
 
+    ``readable`` names a column to add that tells whether the value is one JSON object.
+
     A value that is not one JSON object gives all-NULL fields and the row stays. Numbers
     keep their numeric text; a bare NaN token gives 'NaN'. Member names match exactly.
     """
@@ -39,6 +41,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     data = F.when(body.startswith("{"), F.transform(F.array(listed), lambda x: F.when(F.size(x) == 1, x[0]))[0])
     return messages.select(*keep, data.alias("_m")).select(
         *keep,
+        *([F.col("_m").isNotNull().alias(readable)] if readable else []),
         *[strip_nonfinite_quotes(F.col(f"_m.{name}")).alias(name) for name in WIRE_FIELDS],
     )
 
@@ -64,6 +67,6 @@ def enrich_events(decoded: DataFrame) -> DataFrame:
     )
 
 
-def message_events(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def message_events(messages: DataFrame, keep: list[str] | None = None, readable: str | None = None) -> DataFrame:
     """Decode and enrich in one step."""
-    return enrich_events(decode_messages(messages, keep))
+    return enrich_events(decode_messages(messages, keep, readable))
