@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions import category_level, clean_price, money_sum, weekday
-from basketflow.operators.ordering import count_strictly_before
+from basketflow.operators.ordering import count_strictly_before, left_join_known
 from basketflow.operators.reports import carts, purchases
 
 DEFAULT_WEEKEND = (1, 7)
@@ -32,11 +32,11 @@ def purchase_sessions(events: DataFrame) -> DataFrame:
 def with_labels(cart_rows: DataFrame, events: DataFrame) -> DataFrame:
     """Adds ``label``: 1 when the cart's (non-NULL) session has any purchase, at any time.
 
-    A left join on the session: the distinct purchase sessions are the small side, and
-    adaptive execution splits a hot session on the cart side.
+    The distinct purchase sessions are the small side of the join, and adaptive execution
+    splits a hot session on the cart side.
     """
     return (
-        cart_rows.join(purchase_sessions(events), "user_session", "left")
+        left_join_known(cart_rows, purchase_sessions(events), ["user_session"])
         .withColumn("label", F.coalesce(F.col("_bought"), F.lit(0)).cast("int"))
         .drop("_bought")
     )
@@ -109,7 +109,7 @@ def with_price_ratio(cart_rows: DataFrame, means: DataFrame) -> DataFrame:
     execution broadcasts it once its measured size is under the broadcast threshold.
     """
     ratio = F.try_divide(clean_price("price"), F.col("category_mean"))
-    return cart_rows.join(means, "category_code", "left").withColumn(
+    return left_join_known(cart_rows, means, ["category_code"]).withColumn(
         "price_ratio", F.when(F.col("category_mean") != 0, ratio)
     )
 
@@ -161,12 +161,8 @@ def cart_feature_rows(events: DataFrame) -> DataFrame:
     popularity = category_daily_popularity(events).select(
         "category_code", F.col("day").alias("_day"), "popularity"
     )
-    joined = (
-        cart_rows.withColumn("_day", F.to_date("event_time"))
-        .join(timeline, ["user_session", "event_time"], "left")
-        .join(popularity, ["category_code", "_day"], "left")
-    )
-    joined = calendar_features(joined)
+    joined = left_join_known(cart_rows.withColumn("_day", F.to_date("event_time")), timeline, ["user_session", "event_time"])
+    joined = calendar_features(left_join_known(joined, popularity, ["category_code", "_day"]))
     return joined.select(
         "source_file",
         "line_no",
@@ -225,14 +221,11 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
     )
 
 
-def scoring_features(
-    carts: DataFrame, means: DataFrame, weekend_days: Iterable[int] = DEFAULT_WEEKEND
-) -> DataFrame:
-    """Scoring features of cart messages, defined as in training.
+def scoring_inputs(carts: DataFrame, weekend_days: Iterable[int] = DEFAULT_WEEKEND) -> DataFrame:
+    """All features of cart messages but ``price_ratio``, defined as in training.
 
     ``carts`` bring ``user_activity_count`` (earlier events of the session) and
-    ``popularity`` (events of the category on earlier days); NULL counts as 0. ``means`` are
-    the category means for ``price_ratio``.
+    ``popularity`` (events of the category on earlier days); NULL counts as 0.
     """
     counted = carts.withColumns({
         "user_activity_count": F.coalesce("user_activity_count", F.lit(0)).cast("bigint"),
@@ -240,17 +233,18 @@ def scoring_features(
         "category_level1": category_level("category_code", 1),
         "category_level2": category_level("category_code", 2),
     }).drop("popularity")
-    return calendar_features(with_price_ratio(counted, means), weekend_days)
+    return calendar_features(counted, weekend_days)
 
 
-def online_features_over(events: DataFrame, means: DataFrame) -> DataFrame:
-    """Scoring features of every cart among typed ``events``, counting all of them."""
+def topic_cart_inputs(events: DataFrame) -> DataFrame:
+    """``scoring_inputs`` of every cart among typed ``events``, counting all of them."""
     activity = count_strictly_before(events, "user_session", "event_time", "user_activity_count")
-    popularity = popularity_from_daily(daily_category_counts(events))
-    counted = (
-        carts(events)
-        .withColumn("_day", F.to_date("event_time"))
-        .join(activity, ["user_session", "event_time"], "left")
-        .join(popularity.select("category_code", F.col("day").alias("_day"), "popularity"), ["category_code", "_day"], "left")
-    )
-    return scoring_features(counted, means)
+    popularity = popularity_from_daily(daily_category_counts(events)).select("category_code", F.col("day").alias("_day"), "popularity")
+    counted = carts(events).withColumn("_day", F.to_date("event_time"))
+    counted = left_join_known(counted, activity, ["user_session", "event_time"])
+    return scoring_inputs(left_join_known(counted, popularity, ["category_code", "_day"]))
+
+
+def online_features_over(events: DataFrame, means: DataFrame) -> DataFrame:
+    """Scoring features of every cart among typed ``events``."""
+    return with_price_ratio(topic_cart_inputs(events), means)

@@ -2,9 +2,9 @@
 evaluation, all as Spark jobs.
 
 Fitted constants (category vocabulary, scaling statistics, category means) are small
-tables bounded by the catalogue and three numbers per scaled input; they are computed
-with aggregations and kept as DataFrames, and only the vocabulary and the six scaling
-numbers are brought to the driver to build the feature expressions.
+tables bounded by the catalogue and two numbers per scaled input. The vocabulary becomes an
+index that looks a category's position up, and feature vectors are sparse, so a cart costs the
+same whether there are fifty categories or fifty thousand.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,29 +110,43 @@ class Encoding:
                 "hour", "is_weekend", "price_vs_category_avg"]
         return head + [f"{lv}_{v}" for lv, v in self.vocabulary]
 
-    def vector(self) -> Column:
-        """The feature array in fixed order; no entry is NULL or NaN."""
-        def filled(col: Column, default: float) -> Column:
+    def numbers(self) -> dict[str, Column]:
+        """The numeric inputs in feature order; no entry is NULL or NaN."""
+        def filled(col: Column, default: float = 0.0) -> Column:
             return F.coalesce(F.nanvl(col.cast("double"), F.lit(None).cast("double")), F.lit(default))
 
-        head = [
-            filled(scaled("price", *self.scaling["price"]), 0.0),
-            filled(F.col("event_weekday"), 0.0),
-            filled(scaled("user_activity_count", *self.scaling["user_activity_count"]), 0.0),
-            filled(scaled("category_popularity", *self.scaling["category_popularity"]), 0.0),
-            filled(F.col("hour"), 0.0),
-            filled(F.col("is_weekend"), 0.0),
-            filled(F.col("price_ratio"), 1.0),
-        ]
-        indicators = [
-            F.coalesce((F.col(lv) == F.lit(v)).cast("double"), F.lit(0.0)) for lv, v in self.vocabulary
-        ]
-        return F.array(*head, *indicators)
+        return {
+            "_price": filled(scaled("price", *self.scaling["price"])),
+            "_weekday": filled(F.col("event_weekday")),
+            "_activity": filled(scaled("user_activity_count", *self.scaling["user_activity_count"])),
+            "_popularity": filled(scaled("category_popularity", *self.scaling["category_popularity"])),
+            "_hour": filled(F.col("hour")),
+            "_weekend": filled(F.col("is_weekend")),
+            "_ratio": filled(F.col("price_ratio"), 1.0),
+        }
+
+    def encode(self, carts: DataFrame) -> DataFrame:
+        """Adds ``features``, the vector of numbers and category indicators in fixed order.
+
+        A category that is missing or not in the vocabulary gets the index after the last one,
+        which has no indicator.
+        """
+        numbers = self.numbers()
+        out, parts = carts.withColumns(numbers), list(numbers)
+        for level in LEVELS:
+            values = [v for lv, v in self.vocabulary if lv == level]
+            if values:
+                at, flags = f"_{level}_at", f"_{level}_flags"
+                out = StringIndexerModel.from_labels(values, inputCol=level, outputCol=at, handleInvalid="keep").transform(out)
+                # The number of values is in the column's metadata, so fitting reads no rows.
+                out = OneHotEncoder(inputCol=at, outputCol=flags).fit(out).transform(out)
+                parts.append(flags)
+        return VectorAssembler(inputCols=parts, outputCol="features").transform(out)
 
 
 def assemble(cart_features: DataFrame, encoding: Encoding, keep: list[str]) -> DataFrame:
-    """Keep ``keep`` and add the fixed-order feature array of each row."""
-    return cart_features.select(*keep, encoding.vector().alias("features"))
+    """Keep ``keep`` and add the fixed-order feature vector of each row."""
+    return encoding.encode(cart_features).select(*keep, "features")
 
 
 # ---------------------------------------------------------------- split and weights
@@ -168,6 +183,27 @@ def stratified_split(
     )
 
 
+def session_folds(
+    carts: DataFrame, folds: int, seed: int = 42, keys: tuple[str, ...] = ("source_file", "line_no")
+) -> DataFrame:
+    """Adds ``fold``, 1 to ``folds``, the same for all carts of a session.
+
+    Sessions are dealt in turn, largest first, separately per label. After every turn the first
+    fold is ahead of the last by no more than one session is larger than another, so two folds
+    differ by at most as many carts of a label as its largest session has. Sessions of equal
+    size are dealt in the order of a seeded hash. A cart without a session counts as one.
+    """
+    alone = F.concat(F.lit("cart "), F.concat_ws(" ", *keys))
+    named = carts.withColumn("_session", F.coalesce(F.concat(F.lit("session "), "user_session"), alone))
+    sizes = named.groupBy("label", "_session").agg((-F.count(F.lit(1))).alias("_size")).withColumn("_h", F.xxhash64(F.lit(seed), "_session"))
+    ranked = running_total_before(sizes, ["label", "_size", "_h", "_session"], F.lit(1), "_before")
+    first = ranked.groupBy("label").agg(F.min("_before").alias("_first"))
+    dealt = ranked.join(F.broadcast(first), "label").select(
+        "label", "_session", ((F.col("_before") - F.col("_first")) % folds + 1).cast("int").alias("fold")
+    )
+    return named.join(dealt, ["label", "_session"]).drop("_session")
+
+
 def class_weights(train: DataFrame) -> DataFrame:
     """Balanced weights: total / (2 * rows of the class)."""
     counts = train.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
@@ -220,10 +256,7 @@ class PurchaseModel:
 
     def score(self, features: DataFrame, keep: list[str], threshold: float = THRESHOLD) -> DataFrame:
         """``probability`` of a purchase and ``prediction`` = probability >= threshold."""
-        vec = assemble(features, self.encoding, keep).withColumn(
-            "features", array_to_vector("features")
-        )
-        out = self.trees.transform(vec)
+        out = self.trees.transform(assemble(features, self.encoding, keep))
         prob = vector_to_array("probability")[1]
         return out.select(
             *keep,
@@ -233,9 +266,9 @@ class PurchaseModel:
 
 
 def train_trees(train: DataFrame, params: TreeParams) -> GBTClassificationModel:
-    """Fit boosted trees on ``features`` (array), ``label`` and ``weight``."""
+    """Fit boosted trees on ``features`` (vector), ``label`` and ``weight``."""
     data = train.select(
-        array_to_vector("features").alias("features"),
+        "features",
         F.col("label").cast("double").alias("label"),
         F.col("weight").cast("double").alias("weight"),
     )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from dataclasses import asdict
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +15,9 @@ from basketflow.operators import features as feat
 from basketflow.operators import model as mdl
 from basketflow.operators.reports import carts
 from basketflow.session import input_key, reliable_checkpoint, use_utc, work_root
-from basketflow.sources.files import exists
-from basketflow.sources.tables import shop_events
+from basketflow.sources.files import add_note, newest_note
+from basketflow.sources.messages import message_events
+from basketflow.sources.tables import shop_events, wire_messages
 
 KEYS = ["source_file", "line_no"]
 
@@ -41,7 +45,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's feature vector and label for every cart."""
     rows = reliable_checkpoint(_all_cart_features(spark, data_dir))
     enc = mdl.Encoding.collect(mdl.fit_vocabulary(rows), mdl.fit_scaling(rows))
-    return mdl.assemble(rows, enc, keep=KEYS + ["label"]).select(*KEYS, "features", "label")
+    return mdl.assemble(rows, enc, keep=KEYS + ["label"]).select(*KEYS, vector_to_array("features").alias("features"), "label")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +85,33 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- training
 
 
-def model_path(spark: SparkSession, data_dir: str, params: mdl.TreeParams) -> str:
-    """Where the model trained from one table folder with ``params`` is kept."""
+def models_folder(spark: SparkSession, data_dir: str, params: mdl.TreeParams) -> str:
+    """Where the models for one table folder are kept, for training with ``params``."""
     digest = input_key(spark, data_dir, ["shop_events"], str(sorted(asdict(params).items())))
     return f"{work_root(spark)}/basketflow/models/purchase-{digest}"
 
 
+def save_model(model: mdl.PurchaseModel, models: str) -> str:
+    """Saves a model as a new version next to the earlier ones; returns its path."""
+    path = f"{models}/versions/{uuid.uuid4().hex}"
+    model.save(path)
+    return path
+
+
+def deploy(spark: SparkSession, models: str, path: str) -> None:
+    """From now on scoring uses the saved model at ``path``.
+
+    The switch is a note that appears whole, after everything that can fail.
+    """
+    add_note(spark, f"{models}/deployed", path)
+
+
+def deployed_model(spark: SparkSession, models: str) -> mdl.PurchaseModel | None:
+    """The model that scoring uses, if one was deployed."""
+    path = newest_note(spark, f"{models}/deployed")
+    return mdl.PurchaseModel.load(spark, path) if path else None
+
+
 def labelled_split(events: DataFrame) -> DataFrame:
     """Cart feature rows (without price ratio) with their train/test split, written to
     the checkpoint folder once: every later step reads it instead of recomputing it."""
@@ -95,21 +120,22 @@ def labelled_split(events: DataFrame) -> DataFrame:
     return reliable_checkpoint(rows.join(split, KEYS))
 
 
-def fit_purchase_model(events: DataFrame, params: mdl.TreeParams) -> tuple[mdl.PurchaseModel, DataFrame]:
-    """Fit category means, vocabulary, scaling and trees on training carts only.
+def fit_model(train: DataFrame, params: mdl.TreeParams) -> mdl.PurchaseModel:
+    """Fit category means, vocabulary, scaling and trees on labelled carts that have all
+    features but the price ratio."""
+    means = reliable_checkpoint(feat.category_means(train))
+    train = feat.with_price_ratio(train, means)
+    enc = mdl.Encoding.collect(mdl.fit_vocabulary(train), mdl.fit_scaling(train))
+    weights = mdl.class_weights(train).select("label", "weight")
+    vectors = mdl.assemble(train.join(F.broadcast(weights), "label"), enc, keep=["label", "weight"])
+    return mdl.PurchaseModel(mdl.train_trees(vectors, params), enc, means)
 
-    Returns the model and the held-out carts with all features.
-    """
+
+def fit_purchase_model(events: DataFrame, params: mdl.TreeParams) -> tuple[mdl.PurchaseModel, DataFrame]:
+    """Fit the model on the training carts; returns it and the held-out carts with all features."""
     rows = labelled_split(events)
-    train = rows.filter(F.col("split") == "train")
-    means = feat.category_means(train)
-    train_f = feat.with_price_ratio(train, means)
-    enc = mdl.Encoding.collect(mdl.fit_vocabulary(train_f), mdl.fit_scaling(train_f))
-    weights = mdl.class_weights(train).select("label", "weight")
-    vectors = mdl.assemble(train_f.join(F.broadcast(weights), "label"), enc, keep=["label", "weight"])
-    trees = mdl.train_trees(vectors, params)
-    test = feat.with_price_ratio(rows.filter(F.col("split") == "test"), means)
-    return mdl.PurchaseModel(trees, enc, reliable_checkpoint(means)), test
+    model = fit_model(rows.filter(F.col("split") == "train"), params)
+    return model, feat.with_price_ratio(rows.filter(F.col("split") == "test"), model.category_means)
 
 
 def report_rows(scored: DataFrame) -> DataFrame:
@@ -140,24 +166,21 @@ def train_and_save(
     spark: SparkSession, data_dir: str, params: mdl.TreeParams = mdl.TreeParams()
 ) -> tuple[mdl.PurchaseModel, DataFrame]:
     """Train from a table folder, save the model with its constants and the hold-out
-    report, and return both."""
-    path = model_path(spark, data_dir, params)
+    report, deploy it, and return both."""
+    models = models_folder(spark, data_dir, params)
     model, test = fit_purchase_model(_events(spark, data_dir), params)
-    model.save(path)
-    scored = model.score(test, keep=KEYS + ["label"])
-    report = report_rows(scored)
-    report.write.mode("overwrite").parquet(f"{path}/holdout_report")
+    path = save_model(model, models)
+    report_rows(model.score(test, keep=KEYS + ["label"])).write.parquet(f"{path}/holdout_report")
+    deploy(spark, models, path)
     return mdl.PurchaseModel.load(spark, path), spark.read.parquet(f"{path}/holdout_report")
 
 
 def load_or_train(
     spark: SparkSession, data_dir: str, params: mdl.TreeParams = mdl.TreeParams()
 ) -> mdl.PurchaseModel:
-    """The saved model for this table folder, training it first if there is none."""
-    path = model_path(spark, data_dir, params)
-    if exists(spark, f"{path}/holdout_report/_SUCCESS"):
-        return mdl.PurchaseModel.load(spark, path)
-    return train_and_save(spark, data_dir, params)[0]
+    """The model deployed for this table folder, trained first if there is none."""
+    model = deployed_model(spark, models_folder(spark, data_dir, params))
+    return model or train_and_save(spark, data_dir, params)[0]
 
 
 def train_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,3 +196,59 @@ def score_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(test, keep=KEYS + ["label"]).select(
         *KEYS, "label", "probability", "prediction"
     )
+
+
+# ---------------------------------------------------------------- retraining
+
+EVALUATE_FROM = dt.datetime(2024, 11, 1, tzinfo=dt.timezone.utc)
+
+
+def labelled_topic_carts(events: DataFrame) -> DataFrame:
+    """Dated carts of a message topic with their label and all features but the price ratio."""
+    return feat.with_labels(feat.topic_cart_inputs(events), events).filter("event_time IS NOT NULL")
+
+
+def compare_models(models: dict[str, mdl.PurchaseModel | None], carts: DataFrame) -> list[tuple]:
+    """Per model: its name, the carts, how many were purchased, and its exact ROC AUC on them,
+    None if there is no model or only one label."""
+    counts = carts.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first()
+    rows = []
+    for name, model in models.items():
+        auc = None
+        if model is not None:
+            scored = model.score(feat.with_price_ratio(carts, model.category_means), keep=["label"])
+            auc = mdl.roc_auc(scored).first()[0]
+        rows.append((name, *counts, auc))
+    return rows
+
+
+def retrain(
+    spark: SparkSession, events: DataFrame, models: str, current: mdl.PurchaseModel | None,
+    evaluate_from: dt.datetime = EVALUATE_FROM, params: mdl.TreeParams = mdl.TreeParams(),
+) -> DataFrame:
+    """Train a candidate on the carts before ``evaluate_from`` and deploy it if it ranks the later
+    ones better than the current model.
+
+    The candidate is saved under ``models`` either way. The current model stays in use until the
+    last step, so a run that fails changes nothing.
+    """
+    carts = reliable_checkpoint(labelled_topic_carts(events))
+    old, new = carts.filter(F.col("event_time") < evaluate_from), carts.filter(F.col("event_time") >= evaluate_from)
+    candidate = None if old.isEmpty() else fit_model(old, params)
+    path = candidate and save_model(candidate, models)
+    rows = compare_models({"current": current, "candidate": candidate}, new)
+    current_auc, candidate_auc = (-1.0 if r[3] is None else r[3] for r in rows)
+    better = candidate_auc > current_auc
+    if better:
+        deploy(spark, models, path)
+    schema = "model string, eval_carts bigint, eval_purchased bigint, roc_auc double, deployed boolean"
+    return spark.createDataFrame([(*r, better == (r[0] == "candidate")) for r in rows], schema)
+
+
+def retrain_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the message topic's carts, and deploy the result if it does better on the newest."""
+    use_utc(spark)
+    params = mdl.TreeParams()
+    current = load_or_train(spark, data_dir, params)
+    events = reliable_checkpoint(message_events(wire_messages(spark, data_dir)))
+    return retrain(spark, events, models_folder(spark, data_dir, params), current, params=params)

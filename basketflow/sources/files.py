@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -16,3 +19,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists."""
     p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
+
+
+def add_note(spark: SparkSession, folder: str, text: str) -> None:
+    """Adds a small text to a folder of notes; readers see it whole or not at all."""
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    staged, fs = hadoop_path(spark, f"{folder}/_staged-{name}")
+    out = fs.create(staged)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(staged, hadoop_path(spark, f"{folder}/{name}")[0]):
+        raise RuntimeError(f"could not add a note to {folder}")
+
+
+def newest_note(spark: SparkSession, folder: str) -> str | None:
+    """The text added last, or None."""
+    path, fs = hadoop_path(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    notes = sorted(n for n in names if not n.startswith(("_", ".")))
+    return spark.read.text(f"{folder}/{notes[-1]}", wholetext=True).first()[0] if notes else None

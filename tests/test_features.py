@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from basketflow.operators.ordering import left_join_known
 from basketflow.plans import features
 from tests.conftest import data_dir, duck, frames_equal, spark_rows
 
@@ -41,3 +43,18 @@ def test_later_rows_never_change_earlier_activity(spark):
     part = session_activity_before(early).withColumnRenamed("activity_before", "part")
     diff = part.join(full, ["source_file", "line_no"]).filter("part <> full")
     assert diff.count() == 0
+
+
+def test_rows_without_a_key_do_not_gather_in_one_task(spark):
+    """NULL keys match nothing and are dealt out; other rows join as usual."""
+    left = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.col("id")).alias("k"), F.col("id").alias("v"))
+    right = spark.range(0, 3000, 6).select(F.col("id").alias("k"), F.lit("x").alias("found"))
+    joined = left_join_known(left, right.hint("merge"), ["k"])
+    plain = left.join(right, ["k"], "left")
+    assert sorted(map(str, joined.collect())) == sorted(map(str, plain.collect()))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = left_join_known(left, right.hint("merge"), ["k"]).groupBy(F.spark_partition_id()).agg(F.count_if(F.col("k").isNull()).alias("nulls")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r.nulls for r in rows) == 2000 and max(r.nulls for r in rows) < 1000
