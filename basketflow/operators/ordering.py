@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 from basketflow.session import reliable_checkpoint
 
 
-def left_join_known(left: DataFrame, right: DataFrame, keys: list[str], spread: int = 1024) -> DataFrame:
+def left_join_known(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """A left join on ``keys`` that does not gather the rows whose key is NULL.
 
     Such rows match nothing, yet a plain join sends them all to the task of the NULL key. Here
-    a hash of the row is part of the key for them, which deals them out evenly.
+    a hash is part of the key: that of the key itself, or of the whole row if the key is NULL,
+    which deals these rows out evenly. The keys must have equal types on both sides.
     """
-    missing = F.lit(False)
+    known = F.lit(True)
     for key in keys:
-        missing = missing | F.col(key).isNull()
-    own = F.when(missing, F.pmod(F.xxhash64(*left.columns), F.lit(spread)) + 1).otherwise(0)
-    known = right.withColumn("_spread", F.lit(0).cast("bigint"))
-    return left.withColumn("_spread", own.cast("bigint")).join(known, [*keys, "_spread"], "left").drop("_spread")
+        known = known & F.col(key).isNotNull()
+    own = F.when(known, F.xxhash64(*keys)).otherwise(F.xxhash64(*left.columns))
+    return left.withColumn("_spread", own).join(right.withColumn("_spread", F.xxhash64(*keys)), [*keys, "_spread"], "left").drop("_spread")
 
 
 def count_strictly_before(
