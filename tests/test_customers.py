@@ -5,9 +5,13 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketflow.operators.recommend import also_bought, common_buyers
 from basketflow.plans import customers
+from basketflow.session import run_folder
+from basketflow.sources import fact
+from basketflow.sources.tables import shop_events
 from tests.conftest import data_dir, duck, frames_equal, spark_rows
 
 
@@ -40,3 +44,46 @@ def test_users_with_many_products_are_split(spark):
     assert set(map(tuple, also_bought(events, k=4, block_products=7).collect())) == _plain(bought, 4)
     baskets = events.filter("event_type = 'purchase'").select("user_id", "product_id").dropna().distinct()
     assert set(common_buyers(baskets, 7).collect()) == set(common_buyers(baskets, 1000).collect())
+
+
+@pytest.mark.parametrize("user", [3_000_000_005, 512_000_003, 7])
+def test_history_is_everything_one_customer_did(spark, user):
+    path = data_dir("sf0.01")
+    got = spark_rows(customers.customer_history(spark, path, user))
+    want = duck(path).execute(customers.CUSTOMER_HISTORY_SQL.replace("3000000005", str(user))).fetchdf()
+    assert len(want) == shop_events(spark, path).filter(F.col("user_id") == user).count()
+    assert (len(want) > 0) == (user != 7)
+    frames_equal(got, want)
+
+
+def _rows_scanned(df) -> int:
+    """Rows that the file scan of a finished query handed on."""
+    node = df._jdf.queryExecution().executedPlan()
+    while node.children().size():
+        node = node.children().head()
+    return node.metrics().apply("numOutputRows").value()
+
+
+def test_a_search_for_one_customer_skips_most_row_groups(spark):
+    """A made-up day of 200,000 events by 50,000 users in 20 categories, in small row groups."""
+    events = spark.range(200_000).select(
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") % 3600).alias("event_time"), F.lit("view").alias("event_type"), F.col("id").alias("line_no"),
+        F.lit(1).alias("product_id"), F.concat(F.lit("c"), F.col("id") % 20).alias("category_code"), F.lit("b").alias("brand"), F.lit(1.0).alias("price"),
+        (F.pmod(F.xxhash64("id"), F.lit(50_000)) * 2).alias("user_id"), F.lit("s").alias("user_session"),
+    )
+    root = run_folder(spark, "test_lookup")
+    size = "parquet.block.size"
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get(size)
+    conf.set(size, "20000")
+    try:
+        fact.replace_origin(fact.to_fact_rows(events, ["line_no"]), root, "export")
+    finally:
+        conf.unset(size) if before is None else conf.set(size, before)
+    user = 2 * 25_000
+    found = fact.customer_history(fact.read_fact(spark, root, "export"), user)
+    assert found.count() == events.filter(F.col("user_id") == user).count()
+    found.collect()
+    assert _rows_scanned(found) < 50_000
+    nobody = fact.customer_history(fact.read_fact(spark, root, "export"), user + 1)  # within every row group's range
+    assert nobody.collect() == [] and _rows_scanned(nobody) < 20_000
