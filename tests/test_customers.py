@@ -72,18 +72,20 @@ def test_a_search_for_one_customer_skips_most_row_groups(spark):
         (F.pmod(F.xxhash64("id"), F.lit(50_000)) * 2).alias("user_id"), F.lit("s").alias("user_session"),
     )
     root = run_folder(spark, "test_lookup")
-    size = "parquet.block.size"
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    before = conf.get(size)
-    conf.set(size, "20000")
+    # As in large row groups, there is no dictionary of all user ids that could rule a group out.
+    settings = {"parquet.block.size": "20000", "parquet.enable.dictionary#user_id": "false"}
+    for name, value in settings.items():
+        conf.set(name, value)
     try:
         fact.replace_origin(fact.to_fact_rows(events, ["line_no"]), root, "export")
     finally:
-        conf.unset(size) if before is None else conf.set(size, before)
+        for name in settings:
+            conf.unset(name)
     user = 2 * 25_000
     found = fact.customer_history(fact.read_fact(spark, root, "export"), user)
     assert found.count() == events.filter(F.col("user_id") == user).count()
     found.collect()
-    assert _rows_scanned(found) < 50_000
+    assert _rows_scanned(found) < 20_000
     nobody = fact.customer_history(fact.read_fact(spark, root, "export"), user + 1)  # within every row group's range
-    assert nobody.collect() == [] and _rows_scanned(nobody) < 20_000
+    assert nobody.collect() == [] and _rows_scanned(nobody) < 1_000
