@@ -11,11 +11,11 @@ The work is split by *blocks* of documents, sized by text volume:
    more anywhere are recurring.
 2. Each block compiles its recurring phrases into one Aho-Corasick automaton and streams
    its documents through it, which locates every occurrence. A window can only repeat
-   if its own phrase was located; those are compared across blocks, once per block.
-3. Each block learns which of its windows start in an earlier document elsewhere, and
-   removes the words these cover, along with repeats inside the block.
+   if its own phrase was located. Located windows are compared exactly inside the block: all
+   but the first of equal ones are marked, and the first is compared with other blocks.
+3. Each block removes the words that its marked windows cover.
 
-A hot passage costs one row per block, not one per occurrence. An automaton holds no more
+A hot passage is compared once per block, not once per occurrence. An automaton holds no more
 phrases than its block's text offers, so its memory does not grow with the corpus.
 """
 
@@ -23,12 +23,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from zlib import crc32
 
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.llm.words import ngram_hashes, split_words, text_chunks, word_hashes
@@ -39,10 +38,10 @@ BLOCK_CHARS = 4_000_000
 _LAST = 2**63 - 1
 
 
-def _codes(words: list[bytes]) -> np.ndarray:
-    """A 16-bit code per word. Phrases of equal codes are nearly always equal; the windows
-    around them are compared by hashes of the whole words."""
-    return np.fromiter(map(crc32, words), np.uint32, len(words)).astype(np.uint16)
+def _codes(hashes: np.ndarray) -> np.ndarray:
+    """A 16-bit code per word, from its hash. Phrases of equal codes are nearly always equal; the
+    windows around them are compared by the whole hashes."""
+    return (hashes >> np.uint64(48)).astype(np.uint16)
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -77,7 +76,7 @@ def _offer(window: int, phrase: int):
             for first, chunk in text_chunks(batch["text"]):
                 phrases, owner = [], []
                 for i, words in enumerate(chunk, first):
-                    codes = _codes(words)
+                    codes = _codes(word_hashes(words))
                     at = chosen_phrases(codes, window, phrase)
                     if len(at):
                         phrases.append(codes[at[:, None] + np.arange(phrase)])
@@ -108,66 +107,65 @@ def _candidates(codes: np.ndarray, starts: list[int], window: int, phrase: int)
     return np.flatnonzero(_sliding(located, width, np.minimum) == _sliding(h, width, np.minimum))
 
 
+def _in_order(docs: pd.DataFrame) -> pd.DataFrame:
+    """The documents of a block in an order that is the same whenever the block is read."""
+    return docs.sort_values(["doc", "text"], kind="stable")
+
+
 def _locate(window: int, phrase: int):
     def locate(docs: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
-        """Per window near a recurring phrase: its hash and first document in the block."""
-        automaton = _automaton(phrases["phrase"])
-        hashes, owner = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        if automaton is not None:
-            for doc, text in zip(docs["doc"], docs["text"]):
-                words = split_words(text)
-                if len(words) < window:
-                    continue
-                codes = _codes(words)
-                starts = [end - phrase + 1 for end, _ in automaton.iter(tuple(codes.tolist()))]
-                at = _candidates(codes, starts, window, phrase) if starts else starts
-                if len(at):
-                    found = ngram_hashes(word_hashes(words), window)[at]
-                    hashes.append(found)
-                    owner.append(np.full(len(found), doc))
-        h, d = np.concatenate(hashes), np.concatenate(owner)
-        order = np.lexsort((d, h))
-        h, d = h[order], d[order]
-        first = np.r_[True, h[1:] != h[:-1]] if len(h) else np.empty(0, bool)
-        return pd.DataFrame({"hash": h[first].view(np.int64), "doc": d[first]})
+        """Marks windows of the block: runs of ``n`` that repeat earlier windows of the block, and
+        the first of equal windows near a recurring phrase, which other blocks may have earlier.
+
+        ``at`` holds the document's place in the block and the window's start in it.
+        """
+        docs, automaton = _in_order(docs), _automaton(phrases["phrase"])
+        hashes, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for place, text in enumerate(docs["text"] if automaton is not None else ()):
+            words = split_words(text)
+            if len(words) < window:
+                continue
+            h = word_hashes(words)
+            codes = _codes(h)
+            starts = [end - phrase + 1 for end, _ in automaton.iter(tuple(codes.tolist()))]
+            if starts:
+                near = _candidates(codes, starts, window, phrase)
+                hashes.append(ngram_hashes(h, window)[near])
+                places.append((place << 32) + near)
+        h, at = np.concatenate(hashes), np.concatenate(places)
+        doc, start = docs["doc"].to_numpy(np.int64)[at >> 32], at & 0xFFFFFFFF
+        order = np.argsort(h, kind="stable")  # by document and start already
+        new = np.r_[True, h[order][1:] != h[order][:-1]][: len(h)]
+        leader = order[np.maximum.accumulate(np.where(new, np.arange(len(h)), 0))]
+        repeat = np.empty(len(h), bool)
+        repeat[order] = (doc[order] != doc[leader]) | (start[order] != start[leader])
+        again = at[repeat]
+        run = np.flatnonzero(np.r_[True, np.diff(again) != 1][: len(again)])
+        first = ~repeat
+        return pd.concat([
+            pd.DataFrame({"hash": h[first].view(np.int64), "doc": doc[first], "at": at[first], "n": 0}),
+            # Runs need no comparison. Their own places stand in for hashes, so they spread evenly.
+            pd.DataFrame({"hash": again[run], "doc": doc[repeat][run], "at": again[run], "n": np.diff(np.r_[run, len(again)])}),
+        ]).assign(block=docs["block"].iloc[0] if len(docs) else 0)
 
     return locate
 
 
 def _remove(window: int):
-    def remove(docs: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
-        """Drops repeated words, given the block's windows that start in an earlier document."""
-        seen = np.sort(earlier["hash"].to_numpy().view(np.uint64))
-        docs = docs.sort_values("doc", kind="stable")
-        hashes = [ngram_hashes(word_hashes(split_words(t)), window) for t in docs["text"]]
-        size = np.array([len(h) for h in hashes], np.int64)
-        h = np.concatenate([np.empty(0, np.uint64), *hashes])
-        place = np.repeat(np.cumsum(size) - size, size)
-        start = np.arange(len(h)) - place
-        doc = np.repeat(docs["doc"].to_numpy(), size)
-        order = np.lexsort((start, doc, h))
-        new = np.r_[True, h[order][1:] != h[order][:-1]] if len(h) else np.empty(0, bool)
-        leader = order[np.maximum.accumulate(np.where(new, np.arange(len(h)), 0))] if len(h) else order
-        repeat = np.empty(len(h), bool)
-        repeat[order] = (doc[order] != doc[leader]) | (start[order] != start[leader])
-        if len(seen):
-            repeat |= seen[np.minimum(np.searchsorted(seen, h), len(seen) - 1)] == h
-        rows, offset = [], 0
-        for doc_id, text, n in zip(docs["doc_id"], docs["text"], size):
-            words = split_words(text)
-            starts = np.flatnonzero(repeat[offset : offset + n])
-            offset += n
-            removed = 0
-            if len(starts):
-                mark = np.zeros(len(words) + 1, np.int32)
-                mark[starts] += 1
-                mark[starts + window] -= 1
-                keep = np.cumsum(mark)[:-1] == 0
-                removed = len(words) - int(keep.sum())
-                kept = [words[i] for i in np.flatnonzero(keep)]
-            else:
-                kept = words
-            rows.append((doc_id, len(words), removed, b" ".join(kept).decode("utf-8", "surrogatepass")))
+    def remove(docs: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
+        """Drops the words that marked windows cover."""
+        docs, marks = _in_order(docs), marks.sort_values("at")
+        at, n = marks["at"].to_numpy(np.int64), np.maximum(marks["n"].to_numpy(np.int64), 1)
+        bounds = np.searchsorted(at, np.arange(len(docs) + 1) << 32)
+        rows = []
+        for doc_id, text, low, high in zip(docs["doc_id"], docs["text"], bounds[:-1], bounds[1:]):
+            words = kept = split_words(text)
+            if high > low:
+                start, cover = at[low:high] & 0xFFFFFFFF, np.zeros(len(words) + 1, np.int64)
+                np.add.at(cover, start, 1)
+                np.add.at(cover, start + n[low:high] - 1 + window, -1)
+                kept = [words[i] for i in np.flatnonzero(np.cumsum(cover)[:-1] == 0)]
+            rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "surrogatepass")))
         return pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"]).astype({"doc_id": "Int64"})
 
     return remove
@@ -188,27 +186,26 @@ def drop_repeated_passages(
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_chars))
 
-    def block(doc: str) -> Column:
-        return F.pmod(F.xxhash64(doc), F.lit(blocks)).cast("int")
-
     doc = F.coalesce(F.col("doc_id"), F.lit(_LAST)).cast("bigint")
-    placed = docs.select(F.col("doc_id").cast("bigint"), "text", doc.alias("doc")).withColumn("block", block("doc"))
+    placed = docs.select(F.col("doc_id").cast("bigint"), "text", doc.alias("doc")).withColumn(
+        "block", F.pmod(F.xxhash64("doc", "text"), F.lit(blocks)).cast("int")
+    )
     offered = placed.select("text", "block").mapInPandas(_offer(window, phrase), "phrase binary, block int")
     recurring = (
         offered.groupBy("phrase", "block").agg(F.count(F.lit(1)).alias("n"))
         .withColumn("total", F.sum("n").over(Window.partitionBy("phrase")))
         .filter("total > 1").select("phrase", "block")
     )
-    windows = (
+    located = (
         placed.groupBy("block").cogroup(recurring.groupBy("block"))
-        .applyInPandas(_locate(window, phrase), "hash bigint, doc bigint")
-    )
-    earlier = (
-        windows.withColumn("first", F.min("doc").over(Window.partitionBy("hash")))
-        .filter("doc > first").select("hash", block("doc").alias("block"))
+        .applyInPandas(_locate(window, phrase), "hash bigint, doc bigint, at bigint, n int, block int")
     )
+    # By document, then by start: rows that share a doc_id can lie in different blocks.
+    place = F.struct("doc", F.col("at").bitwiseAND(F.lit(0xFFFFFFFF)).alias("start"))
+    equal = Window.partitionBy("hash", F.col("n") > 0)
+    marks = located.withColumn("first", F.min(place).over(equal)).filter((F.col("n") > 0) | (place > F.col("first"))).select("at", "n", "block")
     return (
-        placed.groupBy("block").cogroup(earlier.groupBy("block"))
+        placed.groupBy("block").cogroup(marks.groupBy("block"))
         .applyInPandas(_remove(window), "doc_id bigint, n_words bigint, n_removed bigint, kept string")
     )
 
