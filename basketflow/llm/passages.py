@@ -27,15 +27,16 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketflow.llm.words import ngram_hashes, split_words, text_chunks, word_hashes
+from basketflow.llm.words import mixed, ngram_hashes, split_words, text_chunks, word_hashes
 from basketflow.sources.tables import read_table
 
 PHRASE_WORDS = 5
 BLOCK_CHARS = 4_000_000
-_LAST = 2**63 - 1
+_NO_ID = 2**62
+_RUN_BITS = 20
 
 
 def _codes(hashes: np.ndarray) -> np.ndarray:
@@ -114,10 +115,12 @@ def _in_order(docs: pd.DataFrame) -> pd.DataFrame:
 
 def _locate(window: int, phrase: int):
     def locate(docs: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
-        """Marks windows of the block: runs of ``n`` that repeat earlier windows of the block, and
+        """Marks windows of the block: those that repeat earlier windows of the block, in runs, and
         the first of equal windows near a recurring phrase, which other blocks may have earlier.
 
-        ``at`` holds the document's place in the block and the window's start in it.
+        ``at`` holds the document's place in the block and the window's start in it. A run has
+        the complement of ``at``, and in place of a hash a random number that ends in its
+        length, so that what is shuffled stays small and spreads evenly.
         """
         docs, automaton = _in_order(docs), _automaton(phrases["phrase"])
         hashes, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
@@ -139,14 +142,14 @@ def _locate(window: int, phrase: int):
         leader = order[np.maximum.accumulate(np.where(new, np.arange(len(h)), 0))]
         repeat = np.empty(len(h), bool)
         repeat[order] = (doc[order] != doc[leader]) | (start[order] != start[leader])
+        first = order[~repeat[order]]  # sorted hashes take less room when compressed
         again = at[repeat]
-        run = np.flatnonzero(np.r_[True, np.diff(again) != 1][: len(again)])
-        first = ~repeat
-        return pd.concat([
-            pd.DataFrame({"hash": h[first].view(np.int64), "doc": doc[first], "at": at[first], "n": 0}),
-            # Runs need no comparison. Their own places stand in for hashes, so they spread evenly.
-            pd.DataFrame({"hash": again[run], "doc": doc[repeat][run], "at": again[run], "n": np.diff(np.r_[run, len(again)])}),
-        ]).assign(block=docs["block"].iloc[0] if len(docs) else 0)
+        run = np.flatnonzero(np.r_[True, (np.diff(again) != 1) | (again[1:] % 2**_RUN_BITS == 0)][: len(again)])
+        length = np.diff(np.r_[run, len(again)]).astype(np.uint64)
+        key = (mixed(again[run].astype(np.uint64) + np.uint64(1)) << np.uint64(_RUN_BITS)) | (length - np.uint64(1))
+        return pd.DataFrame({
+            "hash": np.r_[h[first], key].view(np.int64), "doc": np.r_[doc[first], doc[repeat][run]], "at": np.r_[at[first], ~again[run]],
+        })
 
     return locate
 
@@ -155,7 +158,7 @@ def _remove(window: int):
     def remove(docs: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
         """Drops the words that marked windows cover."""
         docs, marks = _in_order(docs), marks.sort_values("at")
-        at, n = marks["at"].to_numpy(np.int64), np.maximum(marks["n"].to_numpy(np.int64), 1)
+        at, n = marks["at"].to_numpy(np.int64), marks["n"].to_numpy(np.int64)
         bounds = np.searchsorted(at, np.arange(len(docs) + 1) << 32)
         rows = []
         for doc_id, text, low, high in zip(docs["doc_id"], docs["text"], bounds[:-1], bounds[1:]):
@@ -179,17 +182,21 @@ def drop_repeated_passages(
     Takes ``doc_id`` (bigint) and ``text``; other columns are ignored. Returns per input
     row ``doc_id, n_words, n_removed`` and ``kept``, the remaining words joined by spaces.
 
-    A NULL text has no words. Rows without a doc_id come after all others. Rows that share
-    a doc_id count as the same document, so fully repeated rows get equal results and do
-    not remove each other. An empty table gives no rows.
+    A NULL text has no words. Rows that share a doc_id count as the same document, so fully
+    repeated rows get equal results and do not remove each other. Rows without a doc_id come
+    after all others, in the order of a hash of their text, and count as the same document if
+    their texts are equal. An empty table gives no rows.
     """
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_chars))
 
-    doc = F.coalesce(F.col("doc_id"), F.lit(_LAST)).cast("bigint")
-    placed = docs.select(F.col("doc_id").cast("bigint"), "text", doc.alias("doc")).withColumn(
-        "block", F.pmod(F.xxhash64("doc", "text"), F.lit(blocks)).cast("int")
-    )
+    def block(doc: str) -> Column:
+        return F.pmod(F.xxhash64(doc), F.lit(blocks)).cast("int")
+
+    nameless = F.lit(_NO_ID) + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    placed = docs.select("doc_id", "text").select(
+        F.col("doc_id").cast("bigint"), "text", F.coalesce(F.col("doc_id").cast("bigint"), nameless).alias("doc")
+    ).withColumn("block", block("doc"))
     offered = placed.select("text", "block").mapInPandas(_offer(window, phrase), "phrase binary, block int")
     recurring = (
         offered.groupBy("phrase", "block").agg(F.count(F.lit(1)).alias("n"))
@@ -198,12 +205,17 @@ def drop_repeated_passages(
     )
     located = (
         placed.groupBy("block").cogroup(recurring.groupBy("block"))
-        .applyInPandas(_locate(window, phrase), "hash bigint, doc bigint, at bigint, n int, block int")
+        .applyInPandas(_locate(window, phrase), "hash bigint, doc bigint, at bigint")
+    )
+    run = F.col("at") < 0
+    marks = (
+        located.withColumn("first", F.min("doc").over(Window.partitionBy("hash")))
+        .filter(run | (F.col("doc") > F.col("first")))
+        .select(
+            F.when(run, F.bitwise_not("at")).otherwise(F.col("at")).alias("at"),
+            F.when(run, F.col("hash").bitwiseAND(F.lit(2**_RUN_BITS - 1)) + 1).otherwise(1).alias("n"), block("doc").alias("block"),
+        )
     )
-    # By document, then by start: rows that share a doc_id can lie in different blocks.
-    place = F.struct("doc", F.col("at").bitwiseAND(F.lit(0xFFFFFFFF)).alias("start"))
-    equal = Window.partitionBy("hash", F.col("n") > 0)
-    marks = located.withColumn("first", F.min(place).over(equal)).filter((F.col("n") > 0) | (place > F.col("first"))).select("at", "n", "block")
     return (
         placed.groupBy("block").cogroup(marks.groupBy("block"))
         .applyInPandas(_remove(window), "doc_id bigint, n_words bigint, n_removed bigint, kept string")
