@@ -118,9 +118,9 @@ def _locate(window: int, phrase: int):
         """Marks windows of the block: those that repeat earlier windows of the block, in runs, and
         the first of equal windows near a recurring phrase, which other blocks may have earlier.
 
-        ``at`` holds the document's place in the block and the window's start in it. A run has
-        the complement of ``at``, and in place of a hash a random number that ends in its
-        length, so that what is shuffled stays small and spreads evenly.
+        ``at`` holds the window's start and, above it, which of the rows with this doc_id it is
+        in. A run has the complement of ``at``, and in place of a hash a random number that ends
+        in its length, so that what is shuffled stays small and spreads evenly.
         """
         docs, automaton = _in_order(docs), _automaton(phrases["phrase"])
         hashes, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
@@ -147,8 +147,9 @@ def _locate(window: int, phrase: int):
         run = np.flatnonzero(np.r_[True, (np.diff(again) != 1) | (again[1:] % 2**_RUN_BITS == 0)][: len(again)])
         length = np.diff(np.r_[run, len(again)]).astype(np.uint64)
         key = (mixed(again[run].astype(np.uint64) + np.uint64(1)) << np.uint64(_RUN_BITS)) | (length - np.uint64(1))
+        at -= np.searchsorted(docs["doc"], doc) << 32
         return pd.DataFrame({
-            "hash": np.r_[h[first], key].view(np.int64), "doc": np.r_[doc[first], doc[repeat][run]], "at": np.r_[at[first], ~again[run]],
+            "hash": np.r_[h[first], key].view(np.int64), "doc": np.r_[doc[first], doc[repeat][run]], "at": np.r_[at[first], ~at[repeat][run]],
         })
 
     return locate
@@ -157,8 +158,10 @@ def _locate(window: int, phrase: int):
 def _remove(window: int):
     def remove(docs: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
         """Drops the words that marked windows cover."""
-        docs, marks = _in_order(docs), marks.sort_values("at")
-        at, n = marks["at"].to_numpy(np.int64), marks["n"].to_numpy(np.int64)
+        docs = _in_order(docs)
+        at = marks["at"].to_numpy(np.int64) + (np.searchsorted(docs["doc"], marks["doc"]) << 32)
+        order = np.argsort(at)
+        at, n = at[order], marks["n"].to_numpy(np.int64)[order]
         bounds = np.searchsorted(at, np.arange(len(docs) + 1) << 32)
         rows = []
         for doc_id, text, low, high in zip(docs["doc_id"], docs["text"], bounds[:-1], bounds[1:]):
@@ -212,7 +215,7 @@ def drop_repeated_passages(
         located.withColumn("first", F.min("doc").over(Window.partitionBy("hash")))
         .filter(run | (F.col("doc") > F.col("first")))
         .select(
-            F.when(run, F.bitwise_not("at")).otherwise(F.col("at")).alias("at"),
+            "doc", F.when(run, F.bitwise_not("at")).otherwise(F.col("at")).alias("at"),
             F.when(run, F.col("hash").bitwiseAND(F.lit(2**_RUN_BITS - 1)) + 1).otherwise(1).alias("n"), block("doc").alias("block"),
         )
     )

@@ -70,7 +70,7 @@ def test_repeats_inside_a_block_come_from_located_phrases():
     codes = _codes(word_hashes([w.encode() for w in words]))
     offered = [codes[i : i + 3].tobytes() for i in chosen_phrases(codes, 8, 3)]
     runs = _locate(8, 3)(docs, pd.DataFrame({"phrase": offered})).query("at < 0")
-    assert [(~r.at, r.hash % 2**20 + 1) for r in runs.itertuples(index=False)] == [(1 << 32, 20)]
+    assert [(~r.at, r.hash % 2**20 + 1) for r in runs.itertuples(index=False)] == [(0, 20)] and runs.doc.tolist() == [2]
 
 
 def test_digests_of_the_given_documents(spark):
