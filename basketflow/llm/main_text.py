@@ -4,7 +4,8 @@ A page becomes a tree of block elements and text runs. Boosted trees give every
 probability that it holds main text, from its text and link density, the words in its tag
 and attributes, its depth and its siblings. Decoding then picks the most probable labelling
 in which nothing is kept below a dropped element. The trees learn from pages that are laid
-out here in many ways, with words of the given pages, so the right labels are known.
+out here in many ways (``page_layouts``), with words of the given pages, so the right labels are
+known. Attribute words are hashed, so none has a meaning but what the pages teach.
 """
 
 from __future__ import annotations
@@ -13,28 +14,29 @@ import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.llm.page_layouts import MAIN, training_page
 from basketflow.llm.trees import Trees
+from basketflow.session import reliable_checkpoint
 from basketflow.sources.tables import read_table
 
-TRAINING_PAGES, SAMPLE_PAGES = 400, 50
+TRAINING_PAGES, SAMPLE_PAGES = 1200, 50
+TOKEN_BUCKETS, NUMBERS = 64, 18
+_WIDTH = 3 * NUMBERS + TOKEN_BUCKETS
+LONG_RUN = 80
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base col embed hr img input link meta source track".split())
 #: Elements without main text. One that is never closed hides nothing but code.
 SILENT = set("script style noscript template title textarea select option button svg iframe object".split())
 OPENS_PARAGRAPH_END = {"li": "li", "dt": "dt", "dd": "dd", "tr": "tr", "td": "td", "th": "th"}
-#: Words in tags, classes and ids that speak against and for main text.
-AGAINST = re.compile(
-    r"nav|menu|foot|header|masthead|banner|side|aside|(?:^|[\W_])ads?(?:[\W_]|$)|advert|promo|sponsor|cookie|consent|notice|popup|modal"
-    r"|form|login|subscri|newsletter|comment|discuss|repl(?:y|ies)|share|social|related|recommend|breadcrumb|copyright|pagination|widget|toolbar|tags"
-)
-IN_FAVOUR = re.compile(r"article|main|content|post|story|entry|body-?text|blog")
 
 
 @dataclass
@@ -141,42 +143,68 @@ class _Tree(HTMLParser):
         self.run_links += len(data) if self.links else 0
 
 
-def parse(html: str | None) -> list[tuple[Node, int, list[float]]]:
-    """The nodes of a page in page order, each with its parent's position and features."""
+@lru_cache(50_000)
+def _buckets(words: str) -> tuple[int, ...]:
+    """Where the words of a tag and its attributes stand among the features."""
+    return tuple({3 * NUMBERS + crc32(w.encode("utf-8", "surrogatepass")) % TOKEN_BUCKETS for w in re.findall(r"[^\W_]+", words)})
+
+
+def parse(html: str | None) -> list[tuple[Node, int]]:
+    """The nodes of a page in page order, each with its parent's position."""
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
     tree.release()
     tree.end_run()
-    nodes, parents, places, stack = [], [], [], [(tree.root, -1, 0, 1)]
+    nodes, stack = [], [(tree.root, -1)]
     while stack:
-        node, parent, place, siblings = stack.pop()
-        parents.append(parent)
-        places.append((place, siblings))
-        nodes.append(node)
+        node, parent = stack.pop()
+        nodes.append((node, parent))
         at = len(nodes) - 1
-        stack += [(c, at, i, len(node.children)) for i, c in reversed(list(enumerate(node.children)))]
-    chars, links, below, marks = ([0] * len(nodes) for _ in range(4))
-    for i in range(len(nodes) - 1, -1, -1):
-        chars[i] += len(nodes[i].text)
-        links[i] += nodes[i].link_chars
-        marks[i] += sum(map(nodes[i].text.count, ".,"))
-        below[i] += 1
-        if parents[i] >= 0:
-            for total in (chars, links, below, marks):
-                total[parents[i]] += total[i]
-    out, against, favour = [], [0] * len(nodes), [0] * len(nodes)
-    for i, node in enumerate(nodes):
-        up = parents[i]
-        if up >= 0:
-            against[i], favour[i] = against[up], favour[up]
-        own_against, own_favour = bool(AGAINST.search(node.words)), bool(IN_FAVOUR.search(node.words))
-        against[i] += own_against
-        favour[i] += own_favour
-        out.append((node, up, [
-            chars[i], links[i] / (chars[i] + 1), chars[i] / below[i], marks[i] / (chars[i] + 1), node.depth,
-            places[i][0] / places[i][1], places[i][1], chars[i] / (chars[max(up, 0)] + 1), own_against, own_favour, against[i], favour[i],
-        ]))
+        stack += [(c, at) for c in reversed(node.children)]
+    return nodes
+
+
+def features(page: list[tuple[Node, int]]) -> np.ndarray:
+    """A row per node: sizes and densities of its subtree, its part of the parent and of the
+    page, and how it compares with its siblings; the same of its parent and grandparent; and its
+    hashed words."""
+    n = len(page)
+    parent = np.array([max(up, 0) for _, up in page])
+    depth = np.array([node.depth for node, _ in page], float)
+    size = np.array([len(node.text) for node, _ in page], float)
+    # Columns: characters, those in links, nodes, sentence marks, text runs, characters in long runs, main headings.
+    total = np.stack([
+        size, [node.link_chars for node, _ in page], np.ones(n), [node.text.count(".") + node.text.count(",") for node, _ in page],
+        size > 0, np.where(size >= LONG_RUN, size, 0), [node.words.startswith("h1") for node, _ in page],
+    ], 1).tolist()
+    for i in range(n - 1, 0, -1):
+        up = total[page[i][1]]
+        for k, value in enumerate(total[i]):
+            up[k] += value
+    total = np.array(total)
+    chars, links, below, marks, runs, long, heads = total.T
+    largest, second, place, same, alike = np.zeros(n), np.zeros(n), np.zeros(n), np.zeros(n), {}
+    for i in range(1, n):
+        up = parent[i]
+        place[i] = same[up]
+        same[up] += 1
+        second[up] = max(second[up], min(largest[up], chars[i]))
+        largest[up] = max(largest[up], chars[i])
+        key = up, page[i][0].words
+        alike[key] = alike.get(key, 0) + 1
+    siblings = same[parent]
+    rival = np.where(chars == largest[parent], second[parent], largest[parent])
+    out = np.zeros((n, _WIDTH))
+    own = np.stack([
+        chars, links / (chars + 1), chars / below, marks / (chars + 1), depth, place / np.maximum(siblings, 1), siblings,
+        chars / (chars[parent] + 1), chars / (chars[0] + 1), chars / (chars + rival + 1), long / (chars + 1), long / (long[0] + 1),
+        runs, heads, [alike.get((up, node.words), 1) for (node, _), up in zip(page, parent)], size > 0,
+        long[parent] / (chars[parent] + 1), links[parent] / (chars[parent] + 1),
+    ], 1)
+    out[:, : 3 * NUMBERS] = np.hstack([own, own[parent], own[parent[parent]]])
+    for i, (node, up) in enumerate(page):
+        out[i, list(_buckets(node.words or page[up][0].words))] = 1
     return out
 
 
@@ -193,60 +221,41 @@ def decode(parents: list[int], probability: np.ndarray) -> np.ndarray:
     return kept
 
 
-MAIN_BOXES = ["article", "main", 'div class="content"', 'div id="post-body"', 'div class="story"', "div", 'section class="entry"', 'div class="article-text"']
-OTHER_BOXES = [
-    "nav", "header", "footer", "aside", "form", 'div class="ad"', 'div class="sidebar"', 'div class="cookie-notice"', 'div id="comments"',
-    'section class="comments"', 'ul class="menu"', 'div class="related"', 'div class="share"', 'div class="newsletter"', 'div class="banner"', 'div class="promo"',
-]
-
-
-def training_page(rng: random.Random, words: list[str]) -> str:
-    """A made-up page. Main text carries the word ``@main`` in every run."""
-    def sentence(n, mark=""):
-        return f"{mark}{' '.join(rng.choice(words) for _ in range(n))}."
-
-    def other():
-        box = rng.choice(OTHER_BOXES)
-        links = rng.random() < 0.5
-        part = lambda: f'<a href="#">{sentence(rng.randrange(1, 4))}</a>' if links else sentence(rng.randrange(2, 40))
-        inner = "".join(f"<{t}>{part()}</{t}>" for t in [rng.choice(["li", "p", "div"])] * rng.randrange(1, 6))
-        return f"<{box}>{inner if rng.random() < 0.7 else part()}</{box.split()[0]}>"
-
-    box = rng.choice(MAIN_BOXES)
-    blocks = [f"<{t}>{sentence(rng.randrange(2, 80), '@main ')}</{t}>" for t in ["h1", *["p"] * rng.randrange(1, 9)]]
-    if rng.random() < 0.4:
-        blocks.insert(rng.randrange(1, len(blocks) + 1), other())
-    main = f"<{box}>{''.join(blocks)}</{box.split()[0]}>"
-    if rng.random() < 0.3:
-        main = f'<div class="wrapper">{main}{other()}</div>'
-    return "<body>" + "".join(other() for _ in range(rng.randrange(1, 4))) + main + "".join(other() for _ in range(rng.randrange(1, 4))) + "</body>"
+def _labelled(page: str) -> tuple[np.ndarray, np.ndarray]:
+    """Features of a made-up page's nodes, and which of them hold main text."""
+    nodes = parse(page)
+    label = np.array([MAIN in node.text for node, _ in nodes], float)
+    for i in range(len(nodes) - 1, 0, -1):
+        up = nodes[i][1]
+        label[up] = max(label[up], label[i])
+    return features(parse(page.replace(MAIN, ""))), label
 
 
 def train_extractor(pages: DataFrame, n_pages: int = TRAINING_PAGES, sample: int = SAMPLE_PAGES, seed: int = 5) -> Trees:
-    """Trees trained on ``n_pages`` made-up pages, with words of at most ``sample`` pages."""
-    rng = random.Random(seed)
+    """Trees trained on ``n_pages`` made-up pages, with words from the first 20,000 characters of
+    at most ``sample`` pages."""
     texts = pages.select(F.substring("html", 1, 20_000)).orderBy(F.xxhash64("html")).limit(sample).collect()
     words = sorted({w for (t,) in texts for w in re.findall(r"\w+,?", re.sub("<[^>]*>", " ", t or ""))}) or ["word"]
-    rows = []
-    for _ in range(n_pages):
-        nodes = parse(training_page(rng, words))
-        label = [float("@main" in node.text) for node, _, _ in nodes]
-        for i in range(len(nodes) - 1, 0, -1):
-            label[nodes[i][1]] = max(label[nodes[i][1]], label[i])
-        rows += [([float(x) for x in f], y) for (_, _, f), y in zip(nodes, label)]
-    frame = pages.sparkSession.createDataFrame(rows, "features array<double>, label double")
-    return Trees.fit(frame, iterations=15, depth=4)
+
+    def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in batch["id"]:
+                x, y = _labelled(training_page(random.Random(f"{seed} {i}"), words))
+                yield pd.DataFrame({"features": list(x), "label": y})
+
+    rows = reliable_checkpoint(pages.sparkSession.range(0, n_pages, 1, 8).mapInPandas(make, "features array<double>, label double"))
+    return Trees.fit(rows, iterations=30, depth=5)
 
 
 def main_text(html: list[str | None], trees: Trees) -> list[str]:
     """The main text of each page."""
     pages = [parse(h) for h in html]
-    p = trees.probability(np.array([f for page in pages for _, _, f in page], float).reshape(-1, 12))
+    p = trees.probability(np.concatenate([np.empty((0, _WIDTH)), *map(features, pages)]))
     out, at = [], 0
     for page in pages:
-        kept = decode([parent for _, parent, _ in page], p[at : at + len(page)])
+        kept = decode([parent for _, parent in page], p[at : at + len(page)])
         at += len(page)
-        out.append(" ".join(node.text for (node, _, _), k in zip(page, kept) if k and node.text))
+        out.append(" ".join(node.text for (node, _), k in zip(page, kept) if k and node.text))
     return out
 
 
