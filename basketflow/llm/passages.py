@@ -83,8 +83,12 @@ def _offer(window: int, phrase: int):
                         phrases.append(codes[at[:, None] + np.arange(phrase)])
                         owner.append(np.full(len(at), blocks[i]))
                 if phrases:
-                    rows = np.ascontiguousarray(np.concatenate(phrases)).view(f"V{2 * phrase}").ravel()
-                    yield pd.DataFrame({"phrase": [r.tobytes() for r in rows], "block": np.concatenate(owner)})
+                    rows, block = np.concatenate(phrases), np.concatenate(owner)
+                    # Equal phrases of a block leave the task once, so a hot phrase stays small.
+                    key = ngram_hashes(rows.ravel().astype(np.uint64), phrase)[::phrase] + mixed(block.astype(np.uint64) + np.uint64(1))
+                    _, one, n = np.unique(key, return_index=True, return_counts=True)
+                    packed = np.ascontiguousarray(rows[one]).view(f"V{2 * phrase}").ravel()
+                    yield pd.DataFrame({"phrase": [r.tobytes() for r in packed], "block": block[one], "n": n})
 
     return offer
 
@@ -197,9 +201,10 @@ def drop_repeated_passages(
     placed = docs.select("doc_id", "text").select(
         F.col("doc_id").cast("bigint"), "text", F.coalesce(F.col("doc_id").cast("bigint"), nameless).alias("doc")
     ).withColumn("block", block("doc"))
-    offered = placed.select("text", "block").mapInPandas(_offer(window, phrase), "phrase binary, block int")
+    offered = placed.select("text", "block").mapInPandas(_offer(window, phrase), "phrase binary, block int, n int")
     recurring = (
-        offered.groupBy("phrase", "block").agg(F.count(F.lit(1)).alias("n"))
+        # One shuffle by phrase serves the sums per block and the totals.
+        offered.repartition("phrase").groupBy("phrase", "block").agg(F.sum("n").alias("n"))
         .withColumn("total", F.sum("n").over(Window.partitionBy("phrase")))
         .filter("total > 1").select("phrase", "block")
     )
