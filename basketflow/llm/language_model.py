@@ -1,19 +1,23 @@
 """Scores of documents under a log-bilinear language model trained on the corpus itself.
 
-The model predicts a *unit* from the two units before it. The most frequent words are units
-of their own; all other words share units by their last character, and inside a shared unit
-a word has its add-one share of the unit's occurrences. Units number under 256, so the exact
-counts of all unit triples in the corpus fit one machine whatever its size, and the model
-learns from every training document. It is trained by noise-contrastive estimation in numpy,
-with the expectation over the noise words computed in full. One matrix product over all
-contexts then gives normalised log-probabilities, and scoring a text looks them up.
-
-Word counts stay distributed: the most frequent words travel to the executors in a table of
-fixed size, the rest are joined by word hash.
+The model predicts a *unit* from the two units before it. Every word that occurs often enough
+is a unit of its own; all other words share units by their last character, and inside a shared
+unit a word has its add-one share of the unit's occurrences. How often is enough grows with the
+square root of the corpus, and so does the number of units: a larger corpus teaches more words,
+while the model still fits a task.
+
+Units stand in groups of neighbours by frequency. The model first gives each group a
+probability, then each unit of the group, so a normalised log-probability takes two small matrix
+products instead of one over all units. It is trained by noise-contrastive estimation in numpy:
+in each round every task trains a copy on its own texts, and the copies are averaged.
+
+Word counts stay distributed: the most frequent words travel to the executors in a table, the
+rest are joined by word hash.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -29,8 +33,9 @@ from basketflow.llm.words import text_chunks, word_hashes
 from basketflow.session import reliable_checkpoint
 from basketflow.sources.tables import read_table
 
-WORD_UNITS = 128
 COMMON_WORDS = 100_000
+ROUNDS = 4
+_BLOCK = 4096
 _END = xxhash.xxh3_64_intdigest(b"\n")
 _CLASSES = 31
 
@@ -71,34 +76,39 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 @dataclass
 class Vocabulary:
-    """The most frequent words: sorted hashes, their counts, and the unit of those that are
-    units of their own (0 for the others)."""
+    """The most frequent words: sorted hashes, their counts, and the unit of those that are units
+    of their own (-1 for the others). Units are numbered by falling frequency; ``sizes`` are their
+    occurrences and ``endings`` the units that words share by their last character."""
 
     hashes: np.ndarray
     counts: np.ndarray
     units: np.ndarray
-
-    @property
-    def n_units(self) -> int:
-        return _CLASSES + 1 + int((self.units > 0).sum())
+    sizes: np.ndarray
+    endings: np.ndarray
 
     @classmethod
-    def of(cls, hashes: np.ndarray, counts: np.ndarray, word_units: int) -> Vocabulary:
-        """From words by falling count. Unit 31 is the end of a text, which is always there."""
-        if np.uint64(_END) not in hashes:
-            hashes, counts = np.append(hashes, np.uint64(_END)), np.append(counts, 0)
-        units = np.zeros(len(hashes), np.uint8)
-        words = np.flatnonzero(hashes != np.uint64(_END))[:word_units]
-        units[words] = _CLASSES + 1 + np.arange(len(words))
-        units[hashes == np.uint64(_END)] = _CLASSES
-        order = np.argsort(hashes)
-        return cls(hashes[order], counts[order], units[order])
+    def of(cls, hashes: np.ndarray, counts: np.ndarray, n_words: int, shared: np.ndarray) -> Vocabulary:
+        """From words by falling count, of which the first ``n_words`` and the end of a text are
+        units, and the occurrences of each ending's other words."""
+        own = (np.arange(len(hashes)) < n_words) | (hashes == np.uint64(_END))
+        sizes = np.concatenate([shared, counts[own]]).astype(float)
+        order = np.argsort(-sizes, kind="stable")
+        number = np.empty(len(sizes), np.int32)
+        number[order] = np.arange(len(sizes))
+        units = np.full(len(hashes), -1, np.int32)
+        units[own] = number[_CLASSES:]
+        by_hash = np.argsort(hashes)
+        return cls(hashes[by_hash], counts[by_hash], units[by_hash], sizes[order], number[:_CLASSES])
 
     def look_up(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Position in the table, and whether the hash is there."""
         at = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
         return at, self.hashes[at] == h
 
+    @property
+    def end(self) -> int:
+        return int(self.units[self.look_up(np.array([_END], np.uint64))[0][0]])
+
 
 def _encode(vocabulary):
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -109,7 +119,7 @@ def _encode(vocabulary):
             for first, chunk in text_chunks(_lower(batch["text"])):
                 h, kind, size = _tokens(chunk)
                 at, common = table.look_up(h)
-                units = np.where(common & (table.units[at] > 0), table.units[at], kind)
+                units = np.where(common & (table.units[at] >= 0), table.units[at], table.endings[kind])
                 start = np.cumsum(size) - size
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[first : first + len(chunk)].astype("Int64").to_numpy(object, na_value=None),
@@ -123,73 +133,170 @@ def _encode(vocabulary):
     return encode
 
 
-def _triples(units: bytes, n_units: int) -> np.ndarray:
-    """Per token the number of its context times ``n_units``, plus its own unit. Before the
-    text stand two end units."""
-    u = np.concatenate([[_CLASSES, _CLASSES], np.frombuffer(units, np.uint8)]).astype(np.int32)
-    return (u[:-2] * n_units + u[1:-1]) * n_units + u[2:]
-
-
-def _count_triples(n_units: int):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                found, n = np.unique(np.concatenate([_triples(u, n_units) for u in batch["units"]]), return_counts=True)
-                yield pd.DataFrame({"triple": found, "n": n})
+def _in_context(texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All units of some texts, each with the two before it. Before a text stand two ends."""
+    unit = np.frombuffer(b"".join(texts), np.int32)
+    first = np.cumsum([0] + [len(t) // 4 for t in texts[:-1]])
+    near = np.concatenate([[end], unit[:-1]]).astype(np.int32)
+    near[first] = end
+    far = np.concatenate([[end], near[:-1]]).astype(np.int32)
+    far[first] = end
+    return far, near, unit
 
-    return count
 
+class Model:
+    """A log-bilinear model over units in groups of ``width``.
 
-def train(
-    triples: np.ndarray, counts: np.ndarray, n_units: int,
-    size: int = 24, noise: float = 20.0, epochs: int = 12, batch: int = 1024, rate: float = 0.02, seed: int = 7,
-) -> np.ndarray:
-    """Log10-probabilities of each unit in each context, from counts of unit triples.
+    The vectors of the two units before, each passed through a matrix of its position, add up to
+    a context. The score of a group or unit is the product of its vector with the context, plus a
+    bias. All parameters lie in one array, ``flat``, so that models can be averaged.
+    """
 
-    A unit's score is the product of its vector with a sum of the two context units' vectors,
-    each passed through a matrix of its position, plus a bias. Noise-contrastive estimation
-    tells the data from ``noise`` times as many draws from the unit frequencies. The result
-    has a row per context and is normalised over the units.
+    def __init__(self, sizes: np.ndarray, end: int, dims: int = 24, seed: int = 7):
+        n = len(sizes)
+        self.end, self.width = end, math.ceil(math.sqrt(n))
+        starts = np.arange(0, n, self.width)
+        group_sizes = np.add.reduceat(sizes + 1.0, starts)
+        self.group_share = np.log(group_sizes / group_sizes.sum()).astype(np.float32)
+        self.share = np.log((sizes + 1.0) / np.repeat(group_sizes, self.width)[:n]).astype(np.float32)
+        self.shapes = {
+            "vectors": (n, dims), "far": (dims, dims), "near": (dims, dims),
+            "groups": (len(starts), dims), "group_bias": (len(starts),), "units": (n, dims), "bias": (n,),
+        }
+        self.flat = np.random.default_rng(seed).normal(0, 0.1, sum(map(math.prod, self.shapes.values()))).astype(np.float32)
+        p = self.views(self.flat)
+        p["far"][:], p["near"][:] = np.eye(dims) * 0.5, np.eye(dims)
+        p["group_bias"][:], p["bias"][:] = self.group_share, self.share
+
+    def views(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """The parameters by name, as parts of ``flat``."""
+        cuts = np.cumsum([math.prod(s) for s in self.shapes.values()])[:-1]
+        return {k: part.reshape(s) for (k, s), part in zip(self.shapes.items(), np.split(flat, cuts))}
+
+    def by_group(self, unit: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+        """The places of the units of each group that occurs, and the group's units."""
+        group = unit // self.width
+        order = np.argsort(group.astype(np.uint16 if len(self.group_share) < 65536 else np.int32), kind="stable")
+        bounds = np.searchsorted(group[order], np.arange(len(self.group_share) + 1))
+        for k in np.flatnonzero(np.diff(bounds)):
+            yield order[bounds[k] : bounds[k + 1]], slice(k * self.width, (k + 1) * self.width)
+
+    def trained(self, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], noise: float = 20.0, rate: float = 0.1) -> np.ndarray:
+        """Parameters after one pass over units in context.
+
+        Noise-contrastive estimation tells each unit from ``noise`` times as many draws from the
+        frequencies of its group, and its group from draws of groups. The expectation over these
+        draws is computed in full. Steps are scaled per parameter by its past gradients.
+        """
+        flat = self.flat.copy()
+        p, past = self.views(flat), self.views(np.full_like(flat, 1e-6))
+
+        def step(name: str, gradient: np.ndarray, part: slice = slice(None)) -> None:
+            past[name][part] += gradient * gradient
+            p[name][part] += rate * gradient / np.sqrt(past[name][part])
+
+        def pull(scores: np.ndarray, share: np.ndarray, target: np.ndarray) -> np.ndarray:
+            """The gradient of the scores; ``share`` holds logarithms."""
+            drawn = noise * np.exp(share)
+            out = np.exp(-scores)
+            out *= drawn
+            out += 1
+            np.divide(-drawn, out, out=out)  # minus the draws taken for real
+            rows = np.arange(len(target))
+            out[rows, target] += 1 + out[rows, target] / drawn[target]
+            return out
+
+        def learn(far: np.ndarray, near: np.ndarray, unit: np.ndarray) -> None:
+            before = {"far": (far, p["vectors"][far]), "near": (near, p["vectors"][near])}
+            context = before["far"][1] @ p["far"] + before["near"][1] @ p["near"]
+            g = pull(context @ p["groups"].T + p["group_bias"], self.group_share, unit // self.width)
+            back = g @ p["groups"]
+            step("groups", g.T @ context)
+            step("group_bias", g.sum(0))
+            for rows, part in self.by_group(unit):
+                q = context[rows]
+                g = pull(q @ p["units"][part].T + p["bias"][part], self.share[part], unit[rows] - part.start)
+                back[rows] += g @ p["units"][part]
+                step("units", g.T @ q, part)
+                step("bias", g.sum(0), part)
+            total = np.zeros_like(p["vectors"])
+            for name, (ids, vectors) in before.items():
+                for i, column in enumerate((back @ p[name].T).T):
+                    total[:, i] += np.bincount(ids, column, len(total))
+                step(name, vectors.T @ back)
+            step("vectors", total)
+
+        rng = np.random.default_rng(len(flat))
+        with np.errstate(over="ignore"):
+            for far, near, unit in batches:
+                for rows in np.array_split(rng.permutation(len(unit)), -(-len(unit) // (200 * self.width))):
+                    learn(far[rows], near[rows], unit[rows])
+        return flat
+
+    def log_probabilities(self, far: np.ndarray, near: np.ndarray, unit: np.ndarray) -> np.ndarray:
+        """Log10-probability of each unit after the two before it; over all units they sum to 1."""
+        p = self.views(self.flat)
+        far_vectors, near_vectors = p["vectors"] @ p["far"], p["vectors"] @ p["near"]
+
+        def normalised(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
+            scores -= scores.max(1, keepdims=True)
+            found = scores[np.arange(len(target)), target]
+            return found - np.log(np.exp(scores, out=scores).sum(1))
+
+        out = np.empty(len(unit), np.float32)
+        for i in range(0, len(unit), 1 << 16):
+            u, context = unit[i : i + (1 << 16)], far_vectors[far[i : i + (1 << 16)]] + near_vectors[near[i : i + (1 << 16)]]
+            found = normalised(context @ p["groups"].T + p["group_bias"], u // self.width)
+            for rows, part in self.by_group(u):
+                found[rows] += normalised(context[rows] @ p["units"][part].T + p["bias"][part], u[rows] - part.start)
+            out[i : i + (1 << 16)] = found
+        return out / np.float32(math.log(10))
+
+
+def _train(model):
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A copy of the model trained on the task's texts, in blocks, with its number of units."""
+        seen = 0
+
+        def read():
+            nonlocal seen
+            for batch in batches:
+                if len(batch):
+                    found = _in_context(list(batch["units"]), model.value.end)
+                    seen += len(found[2])
+                    yield found
+
+        flat = model.value.trained(read())
+        if seen:
+            blocks = [flat[i : i + _BLOCK].tobytes() for i in range(0, len(flat), _BLOCK)]
+            yield pd.DataFrame({"block": range(len(blocks)), "seen": seen, "part": blocks})
+
+    return train
+
+
+def _mean(blocks: pd.DataFrame) -> pd.DataFrame:
+    """The mean of one block over all copies, weighted by what they have seen."""
+    total = sum(n * np.frombuffer(part, np.float32).astype(float) for n, part in zip(blocks["seen"], blocks["part"]))
+    return pd.DataFrame({"block": blocks["block"].iloc[:1], "part": [(total / blocks["seen"].sum()).astype(np.float32).tobytes()]})
+
+
+def train(texts: DataFrame, n_tokens: int, model: Model, rounds: int) -> Model:
+    """Trains ``model`` on encoded texts, a part of them in each round.
+
+    A task gets at least 500 tokens a unit, so the copies that are averaged stay small against
+    the texts.
     """
-    rng = np.random.default_rng(seed)
-    seen, row = np.unique(triples // n_units, return_inverse=True)
-    data = np.zeros((len(seen), n_units), np.float32)
-    np.add.at(data, (row, triples % n_units), counts)
-    share = (data.sum(0) + 1.0) / (data.sum() + n_units)
-    weight = data.sum(1, keepdims=True)
-    p = {
-        "vectors": rng.normal(0, 0.1, (n_units, size)), "outputs": rng.normal(0, 0.1, (n_units, size)),
-        "far": np.eye(size) * 0.5, "near": np.eye(size), "bias": np.log(share),
-    }
-    p = {k: v.astype(np.float32) for k, v in p.items()}
-    moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
-    log_noise = np.log(noise * share).astype(np.float32)
-    step = 0
-    for _ in range(epochs if len(seen) else 0):
-        for rows in np.array_split(rng.permutation(len(seen)), -(-len(seen) // batch)):
-            a, b = seen[rows] // n_units, seen[rows] % n_units
-            context = p["vectors"][a] @ p["far"] + p["vectors"][b] @ p["near"]
-            real = 1 / (1 + np.exp(log_noise - context @ p["outputs"].T - p["bias"]))
-            pull = data[rows] * (1 - real) - weight[rows] * np.exp(log_noise) * real
-            pull /= np.sqrt(weight[rows]) * np.sqrt(weight.mean())
-            back = pull @ p["outputs"]
-            vectors = np.zeros_like(p["vectors"])
-            np.add.at(vectors, a, back @ p["far"].T)
-            np.add.at(vectors, b, back @ p["near"].T)
-            gradients = {
-                "vectors": vectors, "outputs": pull.T @ context, "bias": pull.sum(0),
-                "far": p["vectors"][a].T @ back, "near": p["vectors"][b].T @ back,
-            }
-            step += 1
-            for k, g in gradients.items():
-                m, v = moments[k]
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                p[k] += rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
-    context = (p["vectors"] @ p["far"])[:, None] + (p["vectors"] @ p["near"])[None]
-    scores = context.reshape(-1, size) @ p["outputs"].T + p["bias"]
-    scores -= scores.max(1, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)).astype(np.float32)
+    context = texts.sparkSession.sparkContext
+    tasks = max(1, n_tokens // (500 * len(model.share)))
+    for i in range(rounds):
+        part = texts.filter(F.pmod(F.xxhash64("row"), F.lit(rounds)) == i).select("units").coalesce(tasks)
+        blocks = (
+            part.mapInPandas(_train(context.broadcast(model)), "block int, seen bigint, part binary")
+            .groupBy("block").applyInPandas(_mean, "block int, part binary").toPandas().sort_values("block")
+        )
+        if len(blocks):
+            model.flat = np.frombuffer(b"".join(blocks["part"]), np.float32)
+    return model
 
 
 def _spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,23 +308,23 @@ def _spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"row": rows, "hash": np.concatenate(h[i : i + 500])})
 
 
-def _score(model):
+def _score(model, per_unit):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Replaces units by the text's score, except for what the counts of words in shared
         units add."""
-        table, per_unit = model.value
-        n_units, table = table.shape[1], table.ravel()
         for batch in batches:
-            scores = [
-                table[_triples(u, n_units)].sum(dtype=float) - per_unit[np.frombuffer(u, np.uint8)].sum() for u in batch["units"]
-            ]
-            yield batch.drop(columns="units").assign(score=np.array(scores, float))
+            scores = np.empty(0)
+            if len(batch):
+                found = _in_context(list(batch["units"]), model.value.end)
+                start = np.cumsum(batch["n_tokens"].to_numpy()) - batch["n_tokens"].to_numpy()
+                scores = np.add.reduceat(model.value.log_probabilities(*found) - per_unit.value[found[2]], start)
+            yield batch.drop(columns="units").assign(score=scores)
 
     return score
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, word_units: int = WORD_UNITS, common_words: int = COMMON_WORDS
+    docs: DataFrame, held_out: Column, common_words: int = COMMON_WORDS, rounds: int = ROUNDS
 ) -> DataFrame:
     """Log10-probabilities of whole texts, by a model of all texts that are not held out.
 
@@ -227,7 +334,7 @@ def score_texts(
     frequencies) and ``score`` (the model).
 
     A NULL or empty text is just its end. Without training texts every token is unknown and
-    the model is uniform over its units. An empty table gives no rows.
+    the model is nearly uniform over its units. An empty table gives no rows.
     """
     share = docs.sparkSession.sparkContext.broadcast
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -236,33 +343,30 @@ def score_texts(
         .groupBy("hash").agg(F.first("class").alias("class"), F.sum("n").alias("n"))
     )
     end = F.col("hash") == F.lit(int(np.uint64(_END).astype(np.int64)))
-    top = counts.orderBy(end.desc(), F.desc("n"), "hash").limit(common_words).toPandas()
-    vocabulary = Vocabulary.of(top["hash"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), word_units)
-    n_units = vocabulary.n_units
+    train_tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    own = ~end & (F.col("n") >= max(5.0, math.sqrt(train_tokens) / 20))
+    classes = counts.groupBy("class").agg(
+        F.count_if(own).alias("own"), F.sum(F.when(~own & ~end, F.col("n") + 1)).alias("shared"),
+    ).toPandas().set_index("class")
+    n_words = int(classes["own"].sum())
+    top = counts.filter(~end).orderBy(F.desc("n"), "hash").limit(max(common_words, n_words))
+    top = top.union(counts.filter(end)).select("hash", "n").toPandas()
+    hashes, n = top["hash"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    if np.uint64(_END) not in hashes:
+        hashes, n = np.append(hashes, np.uint64(_END)), np.append(n, 0)
+    shared = classes["shared"].reindex(range(_CLASSES)).fillna(0).to_numpy(float)
+    vocabulary = Vocabulary.of(hashes, n, n_words, shared)
     encoded = reliable_checkpoint(
         docs.mapInPandas(
             _encode(share(vocabulary)),
             "doc_id bigint, held_out boolean, n_tokens bigint, known bigint, logs double, units binary, others binary",
         ).withColumn("row", F.monotonically_increasing_id())
     )
-    triples = (
-        encoded.filter("not held_out").select("units").mapInPandas(_count_triples(n_units), "triple int, n bigint")
-        .groupBy("triple").agg(F.sum("n").alias("n")).toPandas().sort_values("triple")
-    )
-    model = train(triples["triple"].to_numpy(np.int64), triples["n"].to_numpy(np.int64), n_units)
-
-    classes = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas().set_index("class")
-    train_tokens, distinct = int(classes["n"].sum()), int(classes["words"].sum())
-    own = vocabulary.units > 0
-    alone = top[top["hash"].isin(vocabulary.hashes[own].view(np.int64))].groupby("class")["n"].agg(n="sum", words="size")
-    shared = classes.sub(alone, fill_value=0).sum(axis=1).reindex(range(_CLASSES), fill_value=0)
+    model = train(encoded.filter("not held_out"), train_tokens, Model(vocabulary.sizes, vocabulary.end), rounds)
     # Every word adds the logarithm of its count, which its unit gives back: a unit of one
     # word in full, a shared unit as the size that the word's share is taken of.
-    per_unit = np.zeros(n_units)
-    per_unit[:_CLASSES] = np.log10(shared.to_numpy(float) + 1)
-    per_unit[vocabulary.units[own]] = np.log10(vocabulary.counts[own] + 1.0)
     scored = encoded.drop("others").mapInPandas(
-        _score(share((model, per_unit))),
+        _score(share(model), share(np.log10(vocabulary.sizes + 1))),
         "doc_id bigint, held_out boolean, n_tokens bigint, known bigint, logs double, row bigint, score double",
     )
     rare = (
