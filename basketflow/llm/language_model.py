@@ -36,6 +36,7 @@ from basketflow.sources.tables import read_table
 COMMON_WORDS = 100_000
 ROUNDS = 4
 _BLOCK = 4096
+_AT_ONCE = 1 << 16
 _END = xxhash.xxh3_64_intdigest(b"\n")
 _CLASSES = 31
 
@@ -152,7 +153,7 @@ class Model:
     bias. All parameters lie in one array, ``flat``, so that models can be averaged.
     """
 
-    def __init__(self, sizes: np.ndarray, end: int, dims: int = 24, seed: int = 7):
+    def __init__(self, sizes: np.ndarray, end: int, dims: int = 16, seed: int = 7):
         n = len(sizes)
         self.end, self.width = end, math.ceil(math.sqrt(n))
         starts = np.arange(0, n, self.width)
@@ -173,13 +174,13 @@ class Model:
         cuts = np.cumsum([math.prod(s) for s in self.shapes.values()])[:-1]
         return {k: part.reshape(s) for (k, s), part in zip(self.shapes.items(), np.split(flat, cuts))}
 
-    def by_group(self, unit: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
-        """The places of the units of each group that occurs, and the group's units."""
-        group = unit // self.width
-        order = np.argsort(group.astype(np.uint16 if len(self.group_share) < 65536 else np.int32), kind="stable")
+    def sorted_by_group(self, *context: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[tuple[int, int, int]]]:
+        """Units in context (far, near, unit) in the order of their groups: the order, the sorted
+        arrays, and each group that occurs with its first and last place."""
+        group = context[2] // self.width
+        order = np.argsort(group.astype(np.uint16) if len(self.group_share) < 65536 else group, kind="stable")
         bounds = np.searchsorted(group[order], np.arange(len(self.group_share) + 1))
-        for k in np.flatnonzero(np.diff(bounds)):
-            yield order[bounds[k] : bounds[k + 1]], slice(k * self.width, (k + 1) * self.width)
+        return order, [x[order] for x in context], [(k, bounds[k], bounds[k + 1]) for k in np.flatnonzero(np.diff(bounds))]
 
     def trained(self, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], noise: float = 20.0, rate: float = 0.1) -> np.ndarray:
         """Parameters after one pass over units in context.
@@ -190,41 +191,48 @@ class Model:
         """
         flat = self.flat.copy()
         p, past = self.views(flat), self.views(np.full_like(flat, 1e-6))
+        drawn_groups, drawn_units = noise * np.exp(self.group_share), noise * np.exp(self.share)
 
         def step(name: str, gradient: np.ndarray, part: slice = slice(None)) -> None:
             past[name][part] += gradient * gradient
             p[name][part] += rate * gradient / np.sqrt(past[name][part])
 
-        def pull(scores: np.ndarray, share: np.ndarray, target: np.ndarray) -> np.ndarray:
-            """The gradient of the scores; ``share`` holds logarithms."""
-            drawn = noise * np.exp(share)
-            out = np.exp(-scores)
-            out *= drawn
-            out += 1
-            np.divide(-drawn, out, out=out)  # minus the draws taken for real
-            rows = np.arange(len(target))
-            out[rows, target] += 1 + out[rows, target] / drawn[target]
-            return out
+        def pull(scores: np.ndarray, drawn: np.ndarray, target: np.ndarray | int) -> np.ndarray:
+            """The gradient of the scores: what is real is pulled closer as far as it is taken for
+            noise, what is drawn is pushed away as far as it is taken for real."""
+            np.negative(scores, out=scores)
+            np.exp(scores, out=scores)
+            scores *= drawn
+            scores += 1
+            np.divide(-drawn, scores, out=scores)
+            rows = np.arange(len(scores))
+            scores[rows, target] += 1 + scores[rows, target] / drawn[target]
+            return scores
 
         def learn(far: np.ndarray, near: np.ndarray, unit: np.ndarray) -> None:
+            _, (far, near, unit), groups = self.sorted_by_group(far, near, unit)
             before = {"far": (far, p["vectors"][far]), "near": (near, p["vectors"][near])}
             context = before["far"][1] @ p["far"] + before["near"][1] @ p["near"]
-            g = pull(context @ p["groups"].T + p["group_bias"], self.group_share, unit // self.width)
-            back = g @ p["groups"]
-            step("groups", g.T @ context)
-            step("group_bias", g.sum(0))
-            for rows, part in self.by_group(unit):
-                q = context[rows]
-                g = pull(q @ p["units"][part].T + p["bias"][part], self.share[part], unit[rows] - part.start)
-                back[rows] += g @ p["units"][part]
+            back = np.empty_like(context)
+            change, change_bias = np.zeros_like(p["groups"]), np.zeros_like(p["group_bias"])
+            for k, first, last in groups:
+                q, part = context[first:last], slice(k * self.width, (k + 1) * self.width)
+                g = pull(q @ p["groups"].T + p["group_bias"], drawn_groups, k)
+                np.matmul(g, p["groups"], out=back[first:last])
+                change += g.T @ q
+                change_bias += np.ones(len(g), np.float32) @ g
+                g = pull(q @ p["units"][part].T + p["bias"][part], drawn_units[part], unit[first:last] - part.start)
+                back[first:last] += g @ p["units"][part]
                 step("units", g.T @ q, part)
-                step("bias", g.sum(0), part)
-            total = np.zeros_like(p["vectors"])
+                step("bias", np.ones(len(g), np.float32) @ g, part)
+            step("groups", change)
+            step("group_bias", change_bias)
+            change = np.zeros_like(p["vectors"])
             for name, (ids, vectors) in before.items():
                 for i, column in enumerate((back @ p[name].T).T):
-                    total[:, i] += np.bincount(ids, column, len(total))
+                    change[:, i] += np.bincount(ids, column, len(change))
                 step(name, vectors.T @ back)
-            step("vectors", total)
+            step("vectors", change)
 
         rng = np.random.default_rng(len(flat))
         with np.errstate(over="ignore"):
@@ -234,22 +242,28 @@ class Model:
         return flat
 
     def log_probabilities(self, far: np.ndarray, near: np.ndarray, unit: np.ndarray) -> np.ndarray:
-        """Log10-probability of each unit after the two before it; over all units they sum to 1."""
+        """Log10-probability of each unit after the two before it; over all units they sum to 1.
+
+        Scores are kept within -60 and 60, so that their exponentials are finite.
+        """
         p = self.views(self.flat)
         far_vectors, near_vectors = p["vectors"] @ p["far"], p["vectors"] @ p["near"]
 
-        def normalised(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
-            scores -= scores.max(1, keepdims=True)
-            found = scores[np.arange(len(target)), target]
-            return found - np.log(np.exp(scores, out=scores).sum(1))
+        def normalised(scores: np.ndarray, target: np.ndarray | int) -> np.ndarray:
+            np.clip(scores, -60, 60, out=scores)
+            found = scores[np.arange(len(scores)), target]
+            return found - np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
 
         out = np.empty(len(unit), np.float32)
-        for i in range(0, len(unit), 1 << 16):
-            u, context = unit[i : i + (1 << 16)], far_vectors[far[i : i + (1 << 16)]] + near_vectors[near[i : i + (1 << 16)]]
-            found = normalised(context @ p["groups"].T + p["group_bias"], u // self.width)
-            for rows, part in self.by_group(u):
-                found[rows] += normalised(context[rows] @ p["units"][part].T + p["bias"][part], u[rows] - part.start)
-            out[i : i + (1 << 16)] = found
+        for i in range(0, len(unit), _AT_ONCE):
+            order, (a, b, u), groups = self.sorted_by_group(*(x[i : i + _AT_ONCE] for x in (far, near, unit)))
+            found = np.empty(len(u), np.float32)
+            for k, first, last in groups:
+                context = far_vectors[a[first:last]] + near_vectors[b[first:last]]
+                part = slice(k * self.width, (k + 1) * self.width)
+                found[first:last] = normalised(context @ p["groups"].T + p["group_bias"], k)
+                found[first:last] += normalised(context @ p["units"][part].T + p["bias"][part], u[first:last] - part.start)
+            out[i + order] = found
         return out / np.float32(math.log(10))
 
 
@@ -344,7 +358,7 @@ def score_texts(
     )
     end = F.col("hash") == F.lit(int(np.uint64(_END).astype(np.int64)))
     train_tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    own = ~end & (F.col("n") >= max(5.0, math.sqrt(train_tokens) / 20))
+    own = ~end & (F.col("n") >= max(5.0, math.sqrt(train_tokens) / 10))
     classes = counts.groupBy("class").agg(
         F.count_if(own).alias("own"), F.sum(F.when(~own & ~end, F.col("n") + 1)).alias("shared"),
     ).toPandas().set_index("class")

@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from basketflow.llm.language_model import score_texts, train
+from basketflow.llm.language_model import Model, score_texts
 
 
 def held_out():
@@ -36,12 +36,12 @@ def grammar_texts(n, seed):
 
 
 def test_base_scores_equal_brute_force_and_the_model_beats_them_on_held_out_texts(documents):
-    rows = [*enumerate(grammar_texts(400, 1)), (1000, None), (1001, ""), (None, "É w1 W1 é\x1c"), (1002, "never-seen words")]
+    rows = [*enumerate(grammar_texts(4000, 1)), (10000, None), (10001, ""), (None, "É w1 W1 é\x1c"), (10002, "never-seen words")]
     rows.append(rows[2])
     seen = [t for d, t in rows if d is None or zlib.crc32(str(d).encode()) % 7 != 2]
     counts = Counter(w for t in seen for w in tokens(t))
     total = sum(counts.values())
-    got = score_texts(documents(rows), held_out(), word_units=40, common_words=80).collect()
+    got = score_texts(documents(rows), held_out(), common_words=80).collect()
     key = lambda r: str(r[0]) + str(r[1])
     want = []
     for doc_id, text in rows:
@@ -55,11 +55,28 @@ def test_base_scores_equal_brute_force_and_the_model_beats_them_on_held_out_text
     assert sum(r["score"] for r in held) > 0.9 * sum(r["base_score"] for r in held)
 
 
-def test_probabilities_of_each_context_sum_to_one():
+def test_probabilities_after_each_context_sum_to_one():
     rng = np.random.default_rng(0)
-    triples = np.unique(rng.integers(0, 40**3, 3000))
-    table = train(triples, rng.integers(1, 50, len(triples)), 40, epochs=2)
-    assert table.shape == (1600, 40) and np.allclose((10.0 ** table.astype(float)).sum(1), 1, atol=1e-4)
+    model = Model(np.sort(rng.integers(1, 500, 43))[::-1], end=3)
+    far, near, unit = rng.integers(0, 43, (3, 20_000)).astype(np.int32)
+    before = model.flat
+    model.flat = model.trained(iter([(far, near, unit)]))
+    assert not np.allclose(before, model.flat)
+    every = np.tile(np.arange(43, dtype=np.int32), 50)
+    logs = model.log_probabilities(np.repeat(far[:50], 43), np.repeat(near[:50], 43), every)
+    assert np.allclose((10.0 ** logs.astype(float)).reshape(50, 43).sum(1), 1, atol=1e-4)
+
+
+def test_a_larger_corpus_teaches_more_words(documents, monkeypatch):
+    """Made-up words by Zipf's law; no constant may limit how many become units of their own."""
+    units = []
+    start = Model.__init__
+    monkeypatch.setattr(Model, "__init__", lambda self, sizes, end: (units.append(len(sizes)), start(self, sizes, end))[1])
+    rng = np.random.default_rng(1)
+    for n in (100, 1000, 10_000):
+        words = np.minimum(rng.zipf(1.2, (n, 100)), 10**9)
+        score_texts(documents([" ".join(map(str, row)) for row in words]), F.lit(False), rounds=1)
+    assert units[1] > 1.5 * units[0] and units[2] > 1.5 * units[1]
 
 
 def test_empty_table_and_no_training_texts(documents):
