@@ -7,7 +7,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.operators import reports
+from basketflow.operators import forecast, reports
 from basketflow.session import use_utc, work_root
 from basketflow.sources.sinks import read_back, replace_table
 from basketflow.sources.tables import shop_events
@@ -270,6 +270,11 @@ def analytics_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{work_root(spark)}/basketflow/tables/{digest}/{name}"
 
 
+def demand_forecast(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2023, 11, 24)) -> DataFrame:
+    """Expected and actual purchases per top-level category for the week from ``start``."""
+    return forecast.demand_forecast(_events(spark, data_dir), start)
+
+
 def customer_features_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customer feature table (replacing its previous content) and read it back."""
     table = reports.customer_features(_events(spark, data_dir), FEATURES_AS_OF)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.operators.recommend import also_bought, common_buyers
+from basketflow.operators.visits import visits
 from basketflow.plans import customers
 from basketflow.session import run_folder
 from basketflow.sources import fact
@@ -23,6 +24,41 @@ def test_also_bought_equals_sql(spark, folder):
     frames_equal(got, want)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, sql", [
+    (customers.customer_value_scores, customers.CUSTOMER_VALUE_SCORES_SQL), (customers.visits_build, customers.VISITS_BUILD_SQL),
+])
+def test_value_scores_and_visits_equal_sql(spark, folder, job, sql):
+    got = spark_rows(job(spark, data_dir(folder)))
+    want = duck(data_dir(folder)).execute(sql).fetchdf()
+    assert len(want)
+    frames_equal(got, want)
+
+
+def test_visits_equal_a_plain_loop(spark):
+    """Made-up events: pauses of exactly 30 minutes, equal times, and visits over several midnights."""
+    rng = random.Random(3)
+    rows = []
+    for user in range(12):
+        time = 1_700_000_000
+        for _ in range(400):
+            time += rng.choice([0, 1, 600, 1700, 1800, 1800, 1801 if user % 3 else 1800, 90_000 if user % 4 == 0 else 5])
+            rows.append((user, time, rng.randrange(5), rng.choice(["view", "purchase", None]), rng.choice([1.25, None, float("nan")])))
+    want, before = [], None
+    for user, time, product, kind, price in rows:
+        if before is None or before[0] != user or time - before[1] > 1800:
+            want.append([user, time, time, 0, set(), 0, 0.0])
+        visit, before = want[-1], (user, time)
+        visit[2], visit[3], visit[5] = time, visit[3] + 1, visit[5] + (kind == "purchase")
+        visit[4].add(product)
+        visit[6] += price if kind == "purchase" and price == 1.25 else 0
+    rng.shuffle(rows)
+    events = spark.createDataFrame(rows, "user_id bigint, t bigint, product_id bigint, event_type string, price double")
+    got = visits(events.withColumn("event_time", F.timestamp_seconds("t")))
+    got = got.withColumns({c: F.unix_seconds(c) for c in ("visit_start", "visit_end")})
+    assert sorted(map(tuple, got.collect())) == sorted((*v[:4], len(v[4]), *v[5:]) for v in want)
+
+
 def _plain(bought, k):
     users, buyers, common = defaultdict(set), Counter(), defaultdict(Counter)
     for user, product in bought:
