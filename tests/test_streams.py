@@ -281,6 +281,23 @@ def test_captured_topic_files_hold_at_most_5000_messages(spark):
     assert max(sizes) <= 5000
 
 
+def test_state_has_a_partition_per_core_and_a_batch_one_file(spark):
+    folder = _local(run_folder(spark, "test_state_partitions"))
+    _write_topic(spark, folder, _late_purchases())
+    kept, shuffle = StreamFolder(f"{folder}/sales"), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(shuffle)
+    spark.conf.set(shuffle, "40")
+    try:
+        jobs.run_until_done(jobs.start_total("minute_sales", jobs.enriched_stream(spark, TopicSource(f"{folder}/topic")), kept))
+        assert spark.conf.get(shuffle) == "40"
+    finally:
+        spark.conf.set(shuffle, before)
+    partitions = [p for p in os.listdir(f"{kept.checkpoint}/state/0") if p.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    for batch in range(4):
+        assert len([f for f in os.listdir(f"{kept.rows}/batch_id={batch}") if f.endswith(".parquet")]) == 1
+
+
 def test_fan_out_feeds_every_output(spark, monkeypatch):
     path, model = data_dir("sf0.001"), _quick_model(spark, "sf0.001")
     monkeypatch.setattr(training, "load_or_train", lambda spark, path: model)
