@@ -281,6 +281,30 @@ def test_captured_topic_files_hold_at_most_5000_messages(spark):
     assert max(sizes) <= 5000
 
 
+def test_captured_topic_files_are_full_and_in_topic_order(spark):
+    import pyarrow.parquet as pq
+
+    folder = _local(run_folder(spark, "test_full_files"))
+    topic = capture_topic(wire_messages(spark, data_dir("sf0.001")), f"{folder}/topic", messages_per_file=37)
+    files = sorted((f for f in os.listdir(topic) if f.endswith(".parquet")), key=lambda f: os.path.getmtime(f"{topic}/{f}"))
+    parts = [pq.read_table(f"{topic}/{f}", columns=["timestamp", "partition", "offset"]).to_pylist() for f in files]
+    assert {len(p) for p in parts[:-1]} == {37} and 0 < len(parts[-1]) <= 37
+    places = [tuple(m.values()) for p in parts for m in p]
+    assert places == sorted(places) and len(places) == wire_messages(spark, data_dir("sf0.001")).count()
+
+
+def test_empty_batch_adds_no_files_and_runs_one_job(spark):
+    root, events = _local(run_folder(spark, "test_empty")), _topic_events(spark, "sf0.001")
+    sink = jobs.fact_sink(root)
+    spark.sparkContext.setJobGroup("fact sink", "one batch")
+    sink(events, 0)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("fact sink")) == 1
+    sink(events.limit(0), 1)
+    written = [f"{at}/{f}" for at, _, files in os.walk(root) for f in files if f.endswith(".parquet")]
+    assert written and not any("batch_id=1" in f for f in written)
+
+
 def test_state_has_a_partition_per_core_and_a_batch_one_file(spark):
     folder = _local(run_folder(spark, "test_state_partitions"))
     _write_topic(spark, folder, _late_purchases())
