@@ -305,6 +305,17 @@ def test_empty_batch_adds_no_files_and_runs_one_job(spark):
     assert written and not any("batch_id=1" in f for f in written)
 
 
+def test_replayed_batch_replaces_all_its_dates(spark):
+    root, events = run_folder(spark, "test_replay_dates"), _topic_events(spark, "sf0.001").filter("event_time IS NOT NULL")
+    first = events.agg(F.min(F.to_date("event_time"))).first()[0]
+    part, sink = events.filter(F.to_date("event_time") == first), jobs.fact_sink(root)
+    sink(events, 0)
+    sink(events, 1)
+    sink(part, 0)
+    got = {r["batch_id"]: r["count"] for r in fact.read_fact(spark, root, "stream").groupBy("batch_id").count().collect()}
+    assert got == {0: part.count(), 1: events.count()} and got[0] < got[1]
+
+
 def test_state_has_a_partition_per_core_and_a_batch_one_file(spark):
     folder = _local(run_folder(spark, "test_state_partitions"))
     _write_topic(spark, folder, _late_purchases())
