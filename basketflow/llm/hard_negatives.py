@@ -84,11 +84,11 @@ def _column(table: pa.Table, name: str) -> np.ndarray:
 
 def _tiles(anchors: pa.Table, candidates: pa.Table):
     """Candidates in tiles, by ascending id: their ids, labels and scores for all anchors."""
-    candidates = candidates.sort_by("id")
-    a, c = matrix(anchors.column("vector")), matrix(candidates.column("vector"))
+    candidates = candidates.sort_by("other_id")
+    a, c = matrix(anchors.column("vector")), matrix(candidates.column("other_vector"))
     width = max(a.shape[1], c.shape[1])
     a, c = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (a, c))
-    ids, labels = _column(candidates, "id"), _column(candidates, "label")
+    ids, labels = _column(candidates, "other_id"), _column(candidates, "other_label")
     for i in range(0, len(c), _TILE):
         yield ids[i : i + _TILE], labels[i : i + _TILE], a, c[i : i + _TILE].T
 
@@ -185,8 +185,9 @@ def mine_hard_negatives(
     size = usable.agg(F.count(F.lit(1)), F.count_if("_anchor")).first()
     blocks, groups = max(1, -(-size[1] // anchor_block)), max(1, -(-size[0] // candidate_block))
     own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    # Anchors come from the same table. Under names of their own, Spark keeps the columns of both apart.
     candidates = usable.select(
-        "id", "label", "vector", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("group"),
+        *[F.col(c).alias(f"other_{c}") for c in ("id", "label", "vector")], F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("group"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
     ).groupBy("block", "group")
 
