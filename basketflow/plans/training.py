@@ -113,9 +113,12 @@ def deployed_model(spark: SparkSession, models: str) -> mdl.PurchaseModel | None
 
 
 def labelled_split(events: DataFrame) -> DataFrame:
-    """Cart feature rows (without price ratio) with their train/test split, written to
-    the checkpoint folder once: every later step reads it instead of recomputing it."""
-    rows = feat.cart_feature_rows(events)
+    """Cart feature rows (without price ratio) with their train/test split.
+
+    The features are written to the checkpoint folder before the split ranks them, and the
+    result once more: no step goes back to the events.
+    """
+    rows = reliable_checkpoint(feat.cart_feature_rows(events))
     split = mdl.stratified_split(rows.select(*KEYS, "label")).select(*KEYS, "split")
     return reliable_checkpoint(rows.join(split, KEYS))
 

@@ -252,6 +252,14 @@ def test_held_out_carts_are_scored(spark, monkeypatch):
     assert all(r.prediction == (r.probability >= 0.4) for r in rows) and len({r.probability for r in rows}) > 1
 
 
+def test_the_split_reads_the_cart_features_back(spark, monkeypatch):
+    """The rows that are ranked are written down first, so no step goes back to the events."""
+    ranked, split = [], mdl.stratified_split
+    monkeypatch.setattr(mdl, "stratified_split", lambda carts: ranked.append(carts) or split(carts))
+    assert training.labelled_split(training._events(spark, data_dir("sf0.001"))).count() > 0
+    assert [carts.inputFiles() for carts in ranked] == [[]]
+
+
 def test_retraining_deploys_the_better_model(spark, monkeypatch):
     path = data_dir("sf0.01")
     events = message_events(wire_messages(spark, path)).checkpoint()
