@@ -260,6 +260,16 @@ def test_the_split_reads_the_cart_features_back(spark, monkeypatch):
     assert [carts.inputFiles() for carts in ranked] == [[]]
 
 
+def test_training_and_scoring_share_the_cart_features(spark, monkeypatch, tmp_path):
+    """Scoring that has to train first computes the features once."""
+    path, made, rows = str(tmp_path), [], training.feat.cart_feature_rows
+    training._events(spark, data_dir("sf0.001")).write.parquet(f"{path}/shop_events.parquet")
+    monkeypatch.setattr(training.feat, "cart_feature_rows", lambda events: made.append(events) or rows(events))
+    monkeypatch.setattr(training, "load_or_train", lambda s, p, load=training.load_or_train: load(s, p, _quick()))
+    assert training.score_carts(spark, path).count() > 0
+    assert len(made) == 1
+
+
 def test_retraining_deploys_the_better_model(spark, monkeypatch):
     path = data_dir("sf0.01")
     events = message_events(wire_messages(spark, path)).checkpoint()
