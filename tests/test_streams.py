@@ -24,7 +24,7 @@ from basketflow.sources.messages import message_events
 from basketflow.sources.tables import wire_messages
 from basketflow.sources.topic import TopicSource, capture_topic, order_topic_files
 from basketflow.streaming import jobs
-from basketflow.streaming.tables import StreamFolder, current_rows, keep_current
+from basketflow.streaming.tables import FILE_MANAGER, PLAIN_FILES, StreamFolder, current_rows, keep_current, query_settings
 from tests.conftest import data_dir, frames_equal, spark_rows
 
 
@@ -333,6 +333,14 @@ def test_state_has_a_partition_per_core_and_a_batch_one_file(spark):
         assert len([f for f in os.listdir(f"{kept.rows}/batch_id={batch}") if f.endswith(".parquet")]) == 1
 
 
+def test_only_checkpoints_on_a_mounted_folder_are_plain_files(spark, tmp_path):
+    before = spark.conf.get(FILE_MANAGER, None)
+    for checkpoint, want in ((str(tmp_path), PLAIN_FILES), ("hdfs://127.0.0.1:1/checkpoint", before)):
+        with query_settings(spark, checkpoint):
+            assert spark.conf.get(FILE_MANAGER, None) == want
+        assert spark.conf.get(FILE_MANAGER, None) == before
+
+
 def test_fan_out_feeds_every_output(spark, monkeypatch):
     path, model = data_dir("sf0.001"), _quick_model(spark, "sf0.001")
     monkeypatch.setattr(training, "load_or_train", lambda spark, path: model)
